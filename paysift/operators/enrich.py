@@ -37,41 +37,66 @@ UNIFIED_SCHEMA = (
 )
 
 
-def _role(profile: DataFrame, role: str, columns: list[str]) -> DataFrame:
-    return profile.select(F.col("account_id").alias(f"_{role}_key"),
+def _role(profile: DataFrame, role: str, columns: list[str], scope: list[str]) -> DataFrame:
+    return profile.select(*[F.col(s).alias(f"_{role}_scope_{s}") for s in scope],
+                          F.col("account_id").alias(f"_{role}_key"),
                           *[F.col(c).alias(f"{role}_{c}") for c in columns])
 
 
-def account_profile(accounts: DataFrame | None, risk: DataFrame | None) -> DataFrame | None:
+def _scoped(left: DataFrame, right: DataFrame, prefix: str, scope: list[str]):
+    cond = None
+    for s in scope:
+        c = left[s] == right[f"{prefix}{s}"]
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def account_profile(accounts: DataFrame | None, risk: DataFrame | None,
+                    scope: list[str] | None = None) -> DataFrame | None:
     """One row per account_id known to either dimension, with
     ``opening_date`` (null unless a current account) and ``risk_flag``
-    (null unless flagged).  Returns None when both are absent."""
+    (null unless flagged).  Returns None when both are absent.  ``scope``
+    names extra key columns (for example a delivery) present on both."""
+    scope = scope or []
     if accounts is None and risk is None:
         return None
     if risk is None:
-        return accounts.select("account_id", "opening_date", F.lit(None).cast("int").alias("risk_flag"))
+        return accounts.select(*scope, "account_id", "opening_date", F.lit(None).cast("int").alias("risk_flag"))
     if accounts is None:
-        return risk.select("account_id", F.lit(None).cast("timestamp_ntz").alias("opening_date"), "risk_flag")
-    a = accounts.select(F.col("account_id").alias("_a_id"), "opening_date")
-    r = risk.select(F.col("account_id").alias("_r_id"), "risk_flag")
-    return (a.join(r, a["_a_id"].eqNullSafe(r["_r_id"]), "full_outer")
-            .select(F.when(F.col("_a_id").isNotNull() | F.col("_r_id").isNull(), F.col("_a_id"))
-                    .otherwise(F.col("_r_id")).alias("account_id"),
+        return risk.select(*scope, "account_id", F.lit(None).cast("timestamp_ntz").alias("opening_date"),
+                           "risk_flag")
+    a = accounts.select(*[F.col(s).alias(f"_a_{s}") for s in scope], F.col("account_id").alias("_a_id"),
+                        "opening_date")
+    r = risk.select(*[F.col(s).alias(f"_r_{s}") for s in scope], F.col("account_id").alias("_r_id"),
+                    "risk_flag")
+    cond = a["_a_id"].eqNullSafe(r["_r_id"])
+    for s in scope:
+        cond = cond & (a[f"_a_{s}"] == r[f"_r_{s}"])
+    matched_a = F.col("_a_id").isNotNull() | F.col("_r_id").isNull()
+    return (a.join(r, cond, "full_outer")
+            .select(*[F.coalesce(F.col(f"_a_{s}"), F.col(f"_r_{s}")).alias(s) for s in scope],
+                    F.when(matched_a, F.col("_a_id")).otherwise(F.col("_r_id")).alias("account_id"),
                     "opening_date", "risk_flag"))
 
 
-def join_account_roles(payments: DataFrame, profile: DataFrame, columns: list[str]) -> DataFrame:
+def join_account_roles(payments: DataFrame, profile: DataFrame, columns: list[str],
+                       scope: list[str] | None = None) -> DataFrame:
     """Left-join ``profile`` to payments as source and as destination; adds
     ``src_<c>`` and ``dest_<c>`` for every ``c`` in ``columns``."""
+    scope = scope or []
     out = payments
     for role, key in (("src", "src_account_id"), ("dest", "dest_account_id")):
-        side = _role(profile, role, columns)
-        out = (out.join(side, out[key].eqNullSafe(side[f"_{role}_key"]), "left")
-               .drop(f"_{role}_key"))
+        side = _role(profile, role, columns, scope)
+        cond = out[key].eqNullSafe(side[f"_{role}_key"])
+        extra = _scoped(out, side, f"_{role}_scope_", scope)
+        if extra is not None:
+            cond = cond & extra
+        out = (out.join(side, cond, "left")
+               .drop(f"_{role}_key", *[f"_{role}_scope_{s}" for s in scope]))
     return out
 
 
-def join_labels(payments: DataFrame, labels: DataFrame | None) -> DataFrame:
+def join_labels(payments: DataFrame, labels: DataFrame | None, scope: list[str] | None = None) -> DataFrame:
     """Left-join the per-payment labels; unreported payments get
     ``fraud_flag`` false and null type and date.  Labels naming no payment
     do not appear."""
@@ -79,12 +104,18 @@ def join_labels(payments: DataFrame, labels: DataFrame | None) -> DataFrame:
         return (payments.withColumn("fraud_flag", F.lit(False))
                 .withColumn("fraud_type", F.lit(None).cast("string"))
                 .withColumn("fraud_reported_date", F.lit(None).cast("timestamp_ntz")))
-    lab = labels.select(F.col("payment_id").alias("_label_key"),
+    scope = scope or []
+    lab = labels.select(*[F.col(s).alias(f"_label_scope_{s}") for s in scope],
+                        F.col("payment_id").alias("_label_key"),
                         F.col("fraud_type"), F.col("fraud_reported_date"),
                         F.col("fraud_flag").alias("_label_flag"))
-    return (payments.join(lab, payments["payment_id"].eqNullSafe(lab["_label_key"]), "left")
+    cond = payments["payment_id"].eqNullSafe(lab["_label_key"])
+    extra = _scoped(payments, lab, "_label_scope_", scope)
+    if extra is not None:
+        cond = cond & extra
+    return (payments.join(lab, cond, "left")
             .withColumn("fraud_flag", F.coalesce(F.col("_label_flag"), F.lit(False)))
-            .drop("_label_key", "_label_flag"))
+            .drop("_label_key", "_label_flag", *[f"_label_scope_{s}" for s in scope]))
 
 
 def enrich_accounts(payments: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -108,25 +139,29 @@ def enrich_labels(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFrame | None = None,
-          labels: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+          labels: DataFrame | None = None, keep: list[str] | None = None,
+          scope: list[str] | None = None) -> DataFrame:
     """The unified table: every payment with both parties' opening dates and
     risk levels and its fraud label, in the 13 unified columns.
 
     ``accounts``, ``risk`` and ``labels`` must already be reduced to one row
     per key.  A dimension that has not arrived (None) gives its defaults:
     null opening dates, risk 0, no fraud.  ``keep`` names extra payment
-    columns to carry to the end (for example ``received_at``)."""
+    columns to carry to the end (for example ``received_at``).  ``scope``
+    names extra key columns shared by payments and every dimension (for
+    example the CSV drop a row came from); it is kept after ``keep``."""
     keep = keep or []
-    p = payments.select(*PAYMENT_COLUMNS, *keep)
-    profile = account_profile(accounts, risk)
+    scope = scope or []
+    p = payments.select(*PAYMENT_COLUMNS, *keep, *scope)
+    profile = account_profile(accounts, risk, scope)
     if profile is None:
         out = (p.withColumn("src_opening_date", F.lit(None).cast("timestamp_ntz"))
                .withColumn("dest_opening_date", F.lit(None).cast("timestamp_ntz"))
                .withColumn("src_risk_flag", F.lit(None).cast("int"))
                .withColumn("dest_risk_flag", F.lit(None).cast("int")))
     else:
-        out = join_account_roles(p, profile, ["opening_date", "risk_flag"])
+        out = join_account_roles(p, profile, ["opening_date", "risk_flag"], scope)
     out = (out.withColumn("src_risk_flag", F.coalesce("src_risk_flag", F.lit(0)))
            .withColumn("dest_risk_flag", F.coalesce("dest_risk_flag", F.lit(0))))
-    out = join_labels(out, labels)
-    return out.select(*UNIFIED_COLUMNS, *keep)
+    out = join_labels(out, labels, scope)
+    return out.select(*UNIFIED_COLUMNS, *keep, *scope)
