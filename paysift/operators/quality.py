@@ -74,8 +74,9 @@ def _rules(agg: DataFrame, rules: list[tuple[str, str, str, object]]) -> DataFra
 
 
 def layer_validation(payments: DataFrame, snapshots: DataFrame, risk_rows: DataFrame, reports: DataFrame,
-                     current_ids: DataFrame, unified: DataFrame) -> DataFrame:
-    """The bronze, silver and gold rules with checked and failed counts."""
+                     current_ids: DataFrame, unified: DataFrame | None) -> DataFrame:
+    """The bronze, silver and gold rules with checked and failed counts
+    (the gold rules only when ``unified`` is given)."""
     n = F.count(F.lit(1))
     ts = F.col("timestamp")
     known = current_ids.select(F.col("account_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
@@ -106,9 +107,6 @@ def layer_validation(payments: DataFrame, snapshots: DataFrame, risk_rows: DataF
     orphans = reports.join(ids, reports["payment_id"].eqNullSafe(ids["_pid"]), "left_anti")
     rep = reports.agg(n.alias("n"), F.count_if(F.col("fraud_reported_date").isNull()).alias("date_null")) \
         .withColumn("orphan", orphans.select(F.count(F.lit(1))).scalar())
-    gold = unified.agg(n.alias("n"), F.count_if(F.col("src_risk_flag").isNull() | F.col("dest_risk_flag").isNull()
-                                                | F.col("fraud_flag").isNull()).alias("flag_null"))
-    gold = gold.withColumn("payments", payments.select(F.count(F.lit(1))).scalar())
     parts = [
         _rules(pay, [("bronze", "ts_null", "n", "ts_null"),
                      ("bronze", "ts_after_arrival", "n", "ts_after"),
@@ -122,10 +120,20 @@ def layer_validation(payments: DataFrame, snapshots: DataFrame, risk_rows: DataF
                      ("silver", "opening_date_null", "n", "od_null")]),
         _rules(rep, [("silver", "report_orphan", "n", "orphan"),
                      ("silver", "report_date_null", "n", "date_null")]),
-        _rules(gold, [("gold", "gold_row_count", "payments", F.abs(F.col("n") - F.col("payments"))),
-                      ("gold", "gold_flag_null", "n", "flag_null")]),
     ]
+    if unified is not None:
+        parts.append(gold_rules(payments, unified))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def gold_rules(payments: DataFrame, unified: DataFrame) -> DataFrame:
+    """gold_row_count (unified rows equal payment rows) and gold_flag_null."""
+    n = F.count(F.lit(1))
+    flags_null = F.col("src_risk_flag").isNull() | F.col("dest_risk_flag").isNull() | F.col("fraud_flag").isNull()
+    gold = (unified.agg(n.alias("n"), F.count_if(flags_null).alias("flag_null"))
+            .withColumn("payments", payments.select(F.count(F.lit(1))).scalar()))
+    return _rules(gold, [("gold", "gold_row_count", "payments", F.abs(F.col("n") - F.col("payments"))),
+                         ("gold", "gold_flag_null", "n", "flag_null")])

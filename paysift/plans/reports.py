@@ -305,3 +305,15 @@ def amount_quantiles_by_fraud(spark: SparkSession, root: str) -> DataFrame:
 
 def label_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return metrics.label_lag_quantiles(unified_frame(spark, root))
+
+
+def mule_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts linked by reported money-mule payments, grouped into
+    connected networks (component = least account id in the network)."""
+    from paysift.operators.graph import connected_components
+    from paysift.session import checkpoint_dir
+    checkpoint_dir(spark)
+    unified = unified_frame(spark, root)
+    edges = unified.where(F.col("fraud_flag") & (F.col("fraud_type") == "money_mule"))
+    return (connected_components(edges, "src_account_id", "dest_account_id")
+            .select(F.col("vertex").alias("account_id"), "component", "component_size"))
