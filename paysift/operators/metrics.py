@@ -110,7 +110,7 @@ def labels_visible_by_day(reports: DataFrame, first_day: str, last_day: str) ->
     report_days = dated.select(first_visible_day(F.col("fraud_reported_date")).alias("vday"),
                                F.lit(1).alias("r"), F.lit(0).alias("p"))
     # A payment becomes visible with its earliest report.
-    payment_days = (dated.groupBy("payment_id").agg(F.min("fraud_reported_date").alias("first"))
+    payment_days = (dated.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(F.min("fraud_reported_date").alias("first"))
                     .select(first_visible_day(F.col("first")).alias("vday"),
                             F.lit(0).alias("r"), F.lit(1).alias("p")))
     per_day = (report_days.unionByName(payment_days)
