@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import materialize
 from paysift.sources.tables import PAYMENT_COLUMNS
 
 #: The unified table's 13 columns, in order.
@@ -37,12 +38,6 @@ UNIFIED_SCHEMA = (
 )
 
 
-def _role(profile: DataFrame, role: str, columns: list[str], scope: list[str]) -> DataFrame:
-    return profile.select(*[F.col(s).alias(f"_{role}_scope_{s}") for s in scope],
-                          F.col("account_id").alias(f"_{role}_key"),
-                          *[F.col(c).alias(f"{role}_{c}") for c in columns])
-
-
 def _scoped(left: DataFrame, right: DataFrame, prefix: str, scope: list[str]):
     cond = None
     for s in scope:
@@ -82,17 +77,21 @@ def account_profile(accounts: DataFrame | None, risk: DataFrame | None,
 def join_account_roles(payments: DataFrame, profile: DataFrame, columns: list[str],
                        scope: list[str] | None = None) -> DataFrame:
     """Left-join ``profile`` to payments as source and as destination; adds
-    ``src_<c>`` and ``dest_<c>`` for every ``c`` in ``columns``."""
+    ``src_<c>`` and ``dest_<c>`` for every ``c`` in ``columns``.
+
+    Both joins use the very same profile plan and rename its columns only
+    after joining, so Spark computes and exchanges the profile once and
+    reuses it for the second role."""
     scope = scope or []
     out = payments
     for role, key in (("src", "src_account_id"), ("dest", "dest_account_id")):
-        side = _role(profile, role, columns, scope)
-        cond = out[key].eqNullSafe(side[f"_{role}_key"])
-        extra = _scoped(out, side, f"_{role}_scope_", scope)
-        if extra is not None:
-            cond = cond & extra
-        out = (out.join(side, cond, "left")
-               .drop(f"_{role}_key", *[f"_{role}_scope_{s}" for s in scope]))
+        side = profile.alias(role)
+        cond = out[key].eqNullSafe(F.col(f"{role}.account_id"))
+        for s in scope:
+            cond = cond & (out[s] == F.col(f"{role}.{s}"))
+        out = out.join(side, cond, "left").select(
+            *[out[c] for c in out.columns],
+            *[F.col(f"{role}.{c}").alias(f"{role}_{c}") for c in columns])
     return out
 
 
@@ -140,7 +139,7 @@ def enrich_labels(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
 def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFrame | None = None,
           labels: DataFrame | None = None, keep: list[str] | None = None,
-          scope: list[str] | None = None) -> DataFrame:
+          scope: list[str] | None = None, materialize_profile: bool = True) -> DataFrame:
     """The unified table: every payment with both parties' opening dates and
     risk levels and its fraud label, in the 13 unified columns.
 
@@ -149,11 +148,17 @@ def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFram
     null opening dates, risk 0, no fraud.  ``keep`` names extra payment
     columns to carry to the end (for example ``received_at``).  ``scope``
     names extra key columns shared by payments and every dimension (for
-    example the CSV drop a row came from); it is kept after ``keep``."""
+    example the CSV drop a row came from); it is kept after ``keep``.
+
+    The account profile is written to the shared work area first (see
+    ``paysift.session.materialize``): its measured size decides between a
+    broadcast join and a shuffle join, and both roles read the same files."""
     keep = keep or []
     scope = scope or []
     p = payments.select(*PAYMENT_COLUMNS, *keep, *scope)
     profile = account_profile(accounts, risk, scope)
+    if profile is not None and materialize_profile:
+        profile = materialize(profile, "account_profile")
     if profile is None:
         out = (p.withColumn("src_opening_date", F.lit(None).cast("timestamp_ntz"))
                .withColumn("dest_opening_date", F.lit(None).cast("timestamp_ntz"))

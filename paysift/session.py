@@ -72,3 +72,16 @@ def local_dir(path: str) -> str:
     path = _local_path(path)
     os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder in the shared work area and read it back.
+
+    This cuts the lineage (a lost executor never forces a recomputation of
+    the inputs) and gives the planner the table's real size, so a join with
+    it is broadcast only when the written files are below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffled otherwise."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
