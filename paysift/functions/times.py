@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Feed formats: times are "yyyy-MM-dd HH:mm:ss", dates "yyyy-MM-dd", amounts
 # plain decimals such as -12.5.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?$"
 
@@ -21,11 +22,13 @@ def is_strict_timestamp(text: Column | str) -> Column:
     return strict_timestamp(text).isNotNull()
 
 
-def strict_timestamp(text: Column | str) -> Column:
+def strict_timestamp(text: Column | str, fraction: bool = False) -> Column:
     """yyyy-MM-dd HH:mm:ss as TIMESTAMP_NTZ; null for anything else
-    (other layouts, impossible dates such as 2024-11-31)."""
+    (other layouts, impossible dates such as 2024-11-31).  With
+    ``fraction`` up to six fractional-second digits are accepted."""
     t = _col(text)
-    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+    pattern = TIMESTAMP_FRACTION_PATTERN if fraction else TIMESTAMP_PATTERN
+    return F.when(t.rlike(pattern), t.try_cast("timestamp_ntz"))
 
 
 def strict_date(text: Column | str) -> Column:
@@ -78,3 +81,12 @@ def ntz_literal(value) -> Column:
     else:
         text = str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def parse_number(text: Column | str) -> Column:
+    """A decimal or scientific number as DOUBLE; null for anything else."""
+    t = _col(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
