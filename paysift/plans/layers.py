@@ -23,12 +23,27 @@ from paysift.functions import ntz_literal
 from paysift.operators import enrich, quality, reduce
 from paysift.operators.history import BATCH_RISK_FILE, FULL_RISK_FILE
 from paysift.plans import sqlparts as sp
-from paysift.session import checkpoint_dir, new_run_dir
+from paysift.session import checkpoint_dir, materialize, new_run_dir
 from paysift.sources.tables import FEEDS, Feeds, read_feeds
 
 GOLD_COLUMNS = enrich.UNIFIED_COLUMNS + ["payment_date"]
 
 
+#: Files written per payment date.  Rows of one date are spread over this
+#: many tasks by a hash salt, so a busy date is never written by one task and
+#: a task never writes a file for every date.
+FILES_PER_DATE = 2
+
+
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", files_per_date: int = FILES_PER_DATE) -> None:
+    """Write gold rows partitioned by ``payment_date`` (dynamic overwrite:
+    only the dates present in ``df`` are replaced)."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in enrich.UNIFIED_COLUMNS]), F.lit(files_per_date))
+    (df.repartition(F.col("payment_date"), salt)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("payment_date").parquet(path))
+
+
 class LayerCheckFailed(RuntimeError):
     """A validation rule that guards a layer's write failed."""
 
@@ -74,7 +89,7 @@ def build_layers(spark: SparkSession, root: str, output: str) -> DataFrame:
     failed = spark.read.parquet(f"{output}/validation/gold").where(F.col("failed") > 0).collect()
     if failed:
         raise LayerCheckFailed("gold rules failed: " + ", ".join(f"{r['rule']}={r['failed']}" for r in failed))
-    gold.write.mode("overwrite").partitionBy("payment_date").parquet(f"{output}/gold")
+    write_by_date(gold, f"{output}/gold")
     return spark.read.parquet(f"{output}/gold").select(*GOLD_COLUMNS)
 
 
@@ -118,15 +133,17 @@ def candidate_dates(before: Feeds, after: Feeds) -> DataFrame:
                     .select(F.to_date("timestamp").alias("payment_date")))
     lab_b = reduce.labels_latest(before.fraud_reports)
     lab_a = reduce.labels_latest(after.fraud_reports)
-    label_ids = quality.reconcile(lab_b, lab_a, ["payment_id", "fraud_type", "fraud_reported_date"]) \
-        .select(F.col("payment_id").alias("_id")).distinct()
+    label_ids = materialize(quality.reconcile(lab_b, lab_a, ["payment_id", "fraud_type", "fraud_reported_date"])
+                            .select(F.col("payment_id").alias("_id")).distinct(), "changed_labels")
     prof_b = enrich.account_profile(reduce.current_accounts(before.account_snapshots),
                                     reduce.risk_highest(before.risk_flags))
     prof_a = enrich.account_profile(reduce.current_accounts(after.account_snapshots),
                                     reduce.risk_highest(after.risk_flags))
-    acct_ids = quality.reconcile(prof_b, prof_a, ["account_id", "opening_date", "risk_flag"]) \
-        .select(F.col("account_id").alias("_acc")).distinct()
+    acct_ids = materialize(quality.reconcile(prof_b, prof_a, ["account_id", "opening_date", "risk_flag"])
+                           .select(F.col("account_id").alias("_acc")).distinct(), "changed_accounts")
     p = after.payments
+    # The changed ids were written above, so these semi joins are broadcast
+    # when the changes are small and shuffled otherwise.
     by_label = p.join(label_ids, p["payment_id"].eqNullSafe(label_ids["_id"]), "left_semi")
     by_src = p.join(acct_ids, p["src_account_id"].eqNullSafe(acct_ids["_acc"]), "left_semi")
     by_dest = p.join(acct_ids, p["dest_account_id"].eqNullSafe(acct_ids["_acc"]), "left_semi")
@@ -140,16 +157,17 @@ def refresh_gold(spark: SparkSession, gold_dir: str, before: Feeds | None, after
     Returns the rewritten dates."""
     new_gold = gold_rows(after)
     if before is None:
-        new_gold.write.mode("overwrite").partitionBy("payment_date").parquet(gold_dir)
+        write_by_date(new_gold, gold_dir)
         return spark.read.parquet(gold_dir).select("payment_date").distinct()
     candidates = candidate_dates(before, after).checkpoint()
+    # New rows of the candidate dates are computed once, written, and then
+    # both compared with the current partitions and published from there.
+    fresh = materialize(_null_safe_in(new_gold, candidates), "gold_candidates")
     old = _null_safe_in(spark.read.parquet(gold_dir).select(*GOLD_COLUMNS), candidates)
-    fresh = _null_safe_in(new_gold, candidates)
-    dates = changed_dates(old, fresh).checkpoint()
+    dates = changed_dates(old, fresh.select(*GOLD_COLUMNS)).checkpoint()
     if dates.isEmpty():
         return dates
-    (_null_safe_in(new_gold, dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("payment_date").parquet(gold_dir))
+    write_by_date(_null_safe_in(fresh, dates), gold_dir)
     return dates
 
 
