@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions import flag_is_valid, flag_level, ntz_literal, pick_latest_report
+from paysift.functions import flag_level, ntz_literal, pick_latest_report
 
 
 def newest_snapshot(snapshots: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
@@ -50,15 +50,6 @@ def current_accounts(snapshots: DataFrame) -> DataFrame:
                               per_snapshot=False)
 
 
-def repaired_risk(risk_rows: DataFrame, flag_col: str = "risk_flag") -> DataFrame:
-    """Risk rows with the raw text kept as ``raw_flag``, the repaired
-    ``risk_flag`` level and a ``valid`` marker; no row is dropped."""
-    raw = F.col(flag_col)
-    return (risk_rows.withColumn("raw_flag", raw)
-            .withColumn("valid", flag_is_valid(raw))
-            .withColumn(flag_col, flag_level(raw)))
-
-
 def risk_highest(risk_rows: DataFrame, flag_col: str = "risk_flag") -> DataFrame:
     """One row per account_id with the highest repaired level over all rows.
 

@@ -9,7 +9,6 @@ library create a private one, and it then registers it on the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,23 +56,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/paysift/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_dir(path: str) -> str:
-    """Path usable by Python file APIs for a ``file:`` URI (local mode only)."""
-    path = _local_path(path)
-    os.makedirs(path, exist_ok=True)
-    return path
-
-
 def materialize(df, job: str):
     """Write ``df`` to a fresh folder in the shared work area and read it back.
 
