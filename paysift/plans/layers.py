@@ -35,12 +35,14 @@ GOLD_COLUMNS = enrich.UNIFIED_COLUMNS + ["payment_date"]
 FILES_PER_DATE = 2
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", files_per_date: int = FILES_PER_DATE) -> None:
-    """Write gold rows partitioned by ``payment_date`` (dynamic overwrite:
-    only the dates present in ``df`` are replaced)."""
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", files_per_date: int = FILES_PER_DATE,
+                  dynamic: bool = True) -> None:
+    """Write gold rows partitioned by ``payment_date``.  With ``dynamic``
+    only the dates present in ``df`` are replaced; otherwise the whole
+    table is."""
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in enrich.UNIFIED_COLUMNS]), F.lit(files_per_date))
     (df.repartition(F.col("payment_date"), salt)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy("payment_date").parquet(path))
 
 

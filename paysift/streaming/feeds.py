@@ -74,12 +74,12 @@ def snapshot_versions(stream: DataFrame, versions_dir: str, checkpoint: str,
 def newest_version(spark: SparkSession, versions_dir: str) -> DataFrame | None:
     """The newest stored snapshot: account_id, opening_date; None before the
     first snapshot."""
-    try:
-        versions = spark.read.parquet(versions_dir)
-    except Exception:
+    dates = partition_values(spark, versions_dir, "snapshot_date")
+    if not dates:
         return None
-    newest = versions.select(F.max("snapshot_date")).scalar()
-    return versions.where(F.col("snapshot_date") == newest).select("account_id", "opening_date")
+    # Partition pruning reads only the newest version's folder.
+    versions = spark.read.parquet(versions_dir)
+    return versions.where(F.col("snapshot_date") == F.lit(max(dates)).cast("date")).select("account_id", "opening_date")
 
 
 def risk_state(stream: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -133,3 +133,16 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
 def progress(query: StreamingQuery) -> list[dict]:
     """Rows received per micro-batch of a finished or running query."""
     return [{"batch_id": p["batchId"], "rows": p["numInputRows"]} for p in query.recentProgress]
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a ``column=value`` partition folder level under ``path``,
+    from the folder listing alone (no data is read); empty when absent."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]

@@ -2,19 +2,25 @@
 
 Layout under a job folder ``state``::
 
-    landing/<feed>/        new Parquet files of each feed (written by the source)
-    payments_log/          every payment received so far (append-only)
-    reports_log/           every fraud report received so far (append-only)
-    account_versions/      one reduced snapshot per snapshot date
-    risk_state/            running highest risk level per account
-    label_state/           latest report per payment
-    unified/               the refreshed unified table
-    _checkpoints/<feed>/   one checkpoint per streaming query
+    landing/<feed>/           new Parquet files of each feed (written by the source)
+    payments_log/batch_id=N/  payments received by trigger N
+    reports_log/batch_id=N/   fraud reports received by trigger N
+    account_versions/         one reduced snapshot per snapshot date
+    risk_state/batch_id=N/    accounts whose running highest level changed in trigger N
+    unified/                  the unified table, partitioned by payment_date
+    _refresh/                 what the last completed refresh had seen
+    _checkpoints/<feed>/      one checkpoint per streaming query
 
 ``run_once`` drains what has landed with one ``availableNow`` trigger per
-feed, then refreshes the unified table from all payments so far against
-the current state.  Running it again after a stop resumes from the
-checkpoints; running it with nothing new changes nothing.
+feed, then refreshes the unified table.  A trigger that brought only
+payments and reports rewrites just the payment dates they touch (dates of
+new payments and of payments named by new reports), so the frequent
+triggers cost in proportion to what arrived.  A risk update or a new
+snapshot revises every earlier payment of the accounts involved, on any
+date, so it rebuilds the table.  Late reports, flags and snapshots
+therefore revise earlier payments with no time limit.  Batch folders are written with overwrite,
+so a replayed trigger rewrites the same files; a failed refresh leaves the
+marker unchanged and is simply repeated by the next one.
 """
 
 from __future__ import annotations
@@ -23,12 +29,16 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift import schemas
 from paysift.operators import enrich, reduce
 from paysift.streaming import feeds as fs
 
 
+_MARKER = "payments BIGINT, reports BIGINT, risk BIGINT, snapshot STRING"
+
+
 @dataclass
 class TriggerReport:
     """What one ``run_once`` did: input rows per feed and whether the
@@ -38,8 +48,16 @@ class TriggerReport:
     refreshed: bool
 
 
+def _batch_log(stream: DataFrame, target: str, checkpoint: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 class IncrementalConsolidation:
-    """One checkpointed stream per feed plus a refreshed unified table."""
+    """One checkpointed stream per feed plus a partition-level refresh of
+    the unified table."""
 
     def __init__(self, spark: SparkSession, state: str, as_of: dt.datetime | None = None):
         self.spark = spark
@@ -62,15 +80,15 @@ class IncrementalConsolidation:
     def drain(self) -> dict[str, int]:
         """Run each feed's query until what has landed is consumed."""
         queries = {
-            "payments": fs.append_log(self._stream("payments"), self._path("payments_log"),
-                                      self._checkpoint("payments")),
+            "payments": _batch_log(self._stream("payments"), self._path("payments_log"),
+                                   self._checkpoint("payments")),
             "account_snapshots": fs.snapshot_versions(self._stream("account_snapshots"),
                                                       self._path("account_versions"),
                                                       self._checkpoint("account_snapshots")),
             "risk_flags": fs.risk_state(self._stream("risk_flags"), self._path("risk_state"),
                                         self._checkpoint("risk_flags")),
-            "fraud_reports": fs.append_log(self._stream("fraud_reports"), self._path("reports_log"),
-                                           self._checkpoint("fraud_reports")),
+            "fraud_reports": _batch_log(self._stream("fraud_reports"), self._path("reports_log"),
+                                        self._checkpoint("fraud_reports")),
         }
         rows = {}
         for feed, query in queries.items():
@@ -78,11 +96,19 @@ class IncrementalConsolidation:
             rows[feed] = sum(p.get("numInputRows", 0) for p in query.recentProgress)
         return rows
 
+    # Current state -----------------------------------------------------
+
+    def _batches(self, name: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self._path(name))
+        except Exception:
+            return self.spark.createDataFrame([], f"{schema}, batch_id INT")
+
     def payments(self) -> DataFrame:
-        return fs.read_log(self.spark, self._path("payments_log"), schemas.PAYMENTS)
+        return self._batches("payments_log", schemas.PAYMENTS)
 
     def reports(self) -> DataFrame:
-        return fs.read_log(self.spark, self._path("reports_log"), schemas.FRAUD_REPORTS)
+        return self._batches("reports_log", schemas.FRAUD_REPORTS)
 
     def accounts(self) -> DataFrame | None:
         return fs.newest_version(self.spark, self._path("account_versions"))
@@ -91,21 +117,76 @@ class IncrementalConsolidation:
         return fs.read_risk_state(self.spark, self._path("risk_state"))
 
     def labels(self) -> DataFrame | None:
-        reports = self.reports()
-        if reports.isEmpty():
+        if not fs.partition_values(self.spark, self._path("reports_log"), "batch_id"):
             return None
-        return reduce.labels_latest(reports, as_of=self.as_of)
+        return reduce.labels_latest(self.reports(), as_of=self.as_of)
 
-    def current(self) -> DataFrame:
-        """The unified table over everything received so far (lazy)."""
-        return enrich.unify(self.payments(), self.accounts(), self.risk(), self.labels())
+    def current(self, payments: DataFrame | None = None) -> DataFrame:
+        """Unified rows (lazy) over ``payments`` (default: all received)
+        against the current state, with ``payment_date``."""
+        payments = self.payments() if payments is None else payments
+        return (enrich.unify(payments, self.accounts(), self.risk(), self.labels())
+                .withColumn("payment_date", F.to_date("timestamp")))
+
+    # Refresh -----------------------------------------------------------
+
+    def _marker(self) -> dict | None:
+        try:
+            row = self.spark.read.schema(_MARKER).json(self._path("_refresh")).first()
+        except Exception:
+            return None
+        return row.asDict() if row else None
+
+    def _seen(self) -> dict:
+        """Newest batch of each log and the newest snapshot date, read from
+        the folder names alone."""
+        def last(name: str):
+            ids = [int(v) for v in fs.partition_values(self.spark, self._path(name), "batch_id")]
+            return max(ids) if ids else None
+        dates = fs.partition_values(self.spark, self._path("account_versions"), "snapshot_date")
+        return {"payments": last("payments_log"), "reports": last("reports_log"),
+                "risk": last("risk_state"), "snapshot": max(dates) if dates else None}
+
+    def _accounts_changed(self, marker: dict, seen: dict) -> bool:
+        """A risk update or a new snapshot since the last refresh.  Either
+        revises every earlier payment of the accounts it touches, on any
+        date, so the whole table is rebuilt."""
+        return seen["risk"] != marker.get("risk") or seen["snapshot"] != marker.get("snapshot")
+
+    def _changed_dates(self, payments: DataFrame, marker: dict) -> DataFrame:
+        """Payment dates that new payments or new reports can change."""
+        def after(df: DataFrame, key: str) -> DataFrame:
+            seen = marker.get(key)
+            return df if seen is None else df.where(F.col("batch_id") > F.lit(seen))
+
+        new_payments = after(payments, "payments").select(F.to_date("timestamp").alias("payment_date"))
+        report_ids = after(self.reports(), "reports").select(F.col("payment_id").alias("_id")).distinct()
+        named = (payments.join(report_ids, payments["payment_id"].eqNullSafe(report_ids["_id"]), "left_semi")
+                 .select(F.to_date("timestamp").alias("payment_date")))
+        return new_payments.unionByName(named).distinct()
 
     def refresh(self) -> bool:
-        """Rewrite the unified table; skipped while no payment has arrived."""
-        payments = self.payments()
-        if payments.isEmpty():
+        """Rewrite the unified table: only the payment dates touched by new
+        payments and reports, or all of it after an account-level change
+        (and on the first refresh); skipped while no payment has arrived."""
+        from paysift.plans.layers import write_by_date
+        seen = self._seen()
+        if seen["payments"] is None:
             return False
-        self.current().write.mode("overwrite").parquet(self._path("unified"))
+        payments = self.payments()
+        marker = self._marker()
+        target = self._path("unified")
+        if marker is None or self._accounts_changed(marker, seen):
+            write_by_date(self.current(payments), target, mode="overwrite", dynamic=False)
+        else:
+            dates = self._changed_dates(payments, marker).checkpoint()
+            if not dates.isEmpty():
+                d = dates.select(F.col("payment_date").alias("_pd"))
+                affected = (payments.withColumn("_pdate", F.to_date("timestamp"))
+                            .join(d, F.col("_pdate").eqNullSafe(F.col("_pd")), "left_semi").drop("_pdate"))
+                write_by_date(self.current(affected), target)
+        self.spark.createDataFrame([seen], _MARKER) \
+            .write.mode("overwrite").json(self._path("_refresh"))
         return True
 
     def run_once(self) -> TriggerReport:
@@ -113,5 +194,8 @@ class IncrementalConsolidation:
         return TriggerReport(rows, self.refresh())
 
     def result(self) -> DataFrame:
-        """The last written unified table (empty and typed before the first)."""
-        return fs.read_log(self.spark, self._path("unified"), enrich.UNIFIED_SCHEMA)
+        """The unified table as last refreshed (empty and typed before the first)."""
+        try:
+            return self.spark.read.parquet(self._path("unified")).select(*enrich.UNIFIED_COLUMNS)
+        except Exception:
+            return self.spark.createDataFrame([], enrich.UNIFIED_SCHEMA)
