@@ -16,7 +16,7 @@ from paysift.functions import flag_is_valid, flag_level
 from paysift.operators import enrich, reduce
 from paysift.plans import sqlparts as sp
 from paysift.session import new_run_dir
-from paysift.sources.tables import PAYMENT_COLUMNS, Feeds, read_feeds, read_table
+from paysift.sources.tables import Feeds, read_feeds, read_table
 
 
 def build_unified(feeds: Feeds, keep: list[str] | None = None) -> DataFrame:
@@ -217,4 +217,3 @@ WITH chosen AS (
              ELSE delivery_file = 'external_risk_feed.csv' END)
 SELECT account_id, max({sp.flag_level('risk_flag')}) AS risk_flag FROM chosen GROUP BY 1"""
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["PAYMENT_COLUMNS"]

@@ -13,7 +13,7 @@ from paysift.operators import metrics, reduce
 from paysift.operators.enrich import UNIFIED_COLUMNS
 from paysift.operators.timewindows import max_rows_within
 from paysift.plans import sqlparts as sp
-from paysift.plans.core import build_unified, unified_frame, write_parquet
+from paysift.plans.core import build_unified, unified_frame
 from paysift.session import new_run_dir
 from paysift.sources.tables import read_feeds, read_table
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from paysift.plans import drops, export, reports, timeaware
+from paysift.plans import drops, export, reports
 from tests.test_sql_parity import PAIRS
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
