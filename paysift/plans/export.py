@@ -49,21 +49,26 @@ def _record(df: DataFrame, columns: list[str]) -> Column:
     return F.concat_ws(",", *quoted)
 
 
-def export_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def export_records(df: DataFrame, columns: list[str] | None = None,
+                   order_by: list[str] | None = None) -> DataFrame:
     """Header record plus one formatted record per row, as column ``line``;
-    the header is the first partition."""
+    the header is the first partition.  With ``order_by`` (columns of
+    ``df``, for example ``received_at`` for arrival order) the records are
+    range-sorted across partitions, so the part files read in that order."""
     columns = columns or UNIFIED_COLUMNS
     spark = df.sparkSession
     header = spark.createDataFrame([(",".join(columns),)], "line STRING")
-    return header.unionByName(df.select(_record(df, columns).alias("line")))
+    body = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]) if order_by else df
+    return header.unionByName(body.select(_record(df, columns).alias("line")))
 
 
-def write_export(df: DataFrame, path: str, columns: list[str] | None = None) -> bool:
+def write_export(df: DataFrame, path: str, columns: list[str] | None = None,
+                 order_by: list[str] | None = None) -> bool:
     """Write the export at ``path`` (overwriting); nothing is written when
     ``df`` is empty.  Returns whether a file was written."""
     if df.isEmpty():
         return False
-    export_records(df, columns).write.mode("overwrite").text(path)
+    export_records(df, columns, order_by).write.mode("overwrite").text(path)
     return True
 
 

@@ -111,3 +111,20 @@ def test_unified_plan_shape(spark, data_dir):
         assert banned not in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "payments" in line]
     assert scan and all("received_at" not in line for line in scan)
+
+
+def test_ordered_export_reads_in_arrival_order(spark, data_dir, tmp_path):
+    from paysift.plans.core import unified_frame
+    root = os.path.join(data_dir, "sf0.001")
+    unified = unified_frame(spark, root, keep=["received_at"])
+    path = str(tmp_path / "ordered")
+    assert export.write_export(unified, path, order_by=["received_at", "payment_id"])
+    content = ""
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as handle:
+            content += handle.read()
+    records = list(csv.reader(io.StringIO(content)))
+    assert records[0][0] == "payment_id"
+    expected = [r["payment_id"] or "" for r in unified.orderBy(
+        F.col("received_at").asc_nulls_last(), F.col("payment_id").asc_nulls_last()).collect()]
+    assert [r[0] for r in records[1:]] == expected
