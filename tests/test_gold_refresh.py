@@ -45,3 +45,36 @@ def test_no_change_rewrites_nothing(spark, tmp_path):
     files_before = _files(gold)
     assert refresh_gold(spark, gold, state, state).count() == 0
     assert _files(gold) == files_before
+
+
+def test_gold_rules_catch_lost_rows_and_null_flags(spark):
+    from paysift.operators.quality import gold_rules
+    from paysift.plans.core import build_unified
+    feeds = Feeds(ed.payments(spark), ed.snapshots(spark), ed.risk(spark), ed.reports(spark))
+    good = {r["rule"]: r["failed"] for r in gold_rules(feeds.payments, build_unified(feeds)).collect()}
+    assert good == {"gold_row_count": 0, "gold_flag_null": 0}
+    # Made-up damage: one row lost and one flag nulled.
+    from pyspark.sql import functions as F
+    damaged = (build_unified(feeds).where(F.col("payment_id") != "E4")
+               .withColumn("fraud_flag", F.when(F.col("payment_id") == "E2", F.lit(None)).otherwise(F.col("fraud_flag"))))
+    bad = {r["rule"]: r["failed"] for r in gold_rules(feeds.payments, damaged).collect()}
+    assert bad == {"gold_row_count": 1, "gold_flag_null": 1}
+
+
+def test_layers_refuse_to_write_gold_when_a_rule_fails(spark, tmp_path, monkeypatch):
+    import pytest
+    from paysift.operators import quality
+    from paysift.plans import layers
+    root = tmp_path / "feeds"
+    ed.payments(spark).write.parquet(str(root / "payments.parquet"))
+    ed.snapshots(spark).write.parquet(str(root / "account_snapshots.parquet"))
+    ed.risk(spark).write.parquet(str(root / "risk_flags.parquet"))
+    ed.reports(spark).write.parquet(str(root / "fraud_reports.parquet"))
+    real = quality.gold_rules
+
+    def failing(payments, unified):
+        return real(payments.unionByName(payments), unified)  # made-up mismatch in row counts
+    monkeypatch.setattr(quality, "gold_rules", failing)
+    with pytest.raises(layers.LayerCheckFailed):
+        layers.build_layers(spark, str(root), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "gold").exists()
