@@ -12,6 +12,7 @@ from paysift.sources.tables import read_feeds, read_table
 
 
 def duplicate_payment_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Payment ids delivered more than once, and whether the copies agree."""
     return quality.duplicate_payment_ids(read_table(spark, root, "payments"))
 
 
@@ -23,6 +24,7 @@ FROM payments WHERE payment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
 
 
 def unknown_account_references(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that payments name but the current snapshot lacks, by role, with payment counts and amounts."""
     payments = read_table(spark, root, "payments")
     current = reduce.newest_snapshot(read_table(spark, root, "account_snapshots")).select("account_id")
     return quality.unknown_account_references(payments, current)
@@ -38,6 +40,7 @@ FROM r WHERE account_id NOT IN (SELECT account_id FROM cur) GROUP BY 1, 2"""
 
 
 def orphan_fraud_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud reports naming a payment that is not in the payment feed."""
     return quality.orphan_fraud_reports(read_table(spark, root, "fraud_reports"),
                                         read_table(spark, root, "payments"))
 
@@ -103,6 +106,7 @@ UNION ALL SELECT 'gold', 'gold_flag_null', (SELECT count(*) FROM unified),
 
 
 def account_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each new account snapshot changes: accounts added, removed or with another opening date."""
     return history.snapshot_changes(read_table(spark, root, "account_snapshots"))
 
 
@@ -131,6 +135,7 @@ WHERE p.snapshot_date IS NULL OR c.snapshot_date IS NULL
 
 
 def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned account history: each opening date with the snapshot range in which it held."""
     return history.account_history(read_table(spark, root, "account_snapshots"))
 
 
@@ -149,6 +154,7 @@ FROM v GROUP BY account_id, valid_from"""
 
 
 def risk_downgrades(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose most recent risk flag is below their highest: where keeping the maximum and the latest disagree."""
     return history.risk_downgrades(read_table(spark, root, "risk_flags"))
 
 
@@ -166,6 +172,7 @@ SELECT * FROM g WHERE latest < highest"""
 
 
 def risk_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """The running highest risk level after each delivery, for every account that delivery touched."""
     return history.risk_state_history(read_table(spark, root, "risk_flags"))
 
 

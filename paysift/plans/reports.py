@@ -56,6 +56,7 @@ UNION ALL SELECT 'unified', count(*), count(*) FROM unified"""
 
 
 def payment_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest payment time of the payment feed, with row and null counts."""
     return metrics.payment_time_range(read_table(spark, root, "payments"))
 
 
@@ -65,6 +66,7 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE "timestamp" IS NULL) AS null_ts,
 
 
 def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number of accounts at each risk level, after one highest level per account."""
     return metrics.risk_distribution(reduce.risk_highest(read_table(spark, root, "risk_flags")))
 
 
@@ -72,6 +74,7 @@ RISK_DISTRIBUTION_SQL = f"WITH {sp.RISK_HIGHEST} SELECT risk_flag, count(*) AS a
 
 
 def fraud_type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number of reported payments per fraud type of their latest report (null types omitted)."""
     return metrics.fraud_type_distribution(reduce.labels_latest(read_table(spark, root, "fraud_reports")))
 
 
@@ -81,6 +84,7 @@ SELECT fraud_type, count(*) AS cases FROM labels_latest WHERE fraud_type IS NOT
 
 
 def unified_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The run summary of the unified table: size, time range, coverage of account details, flagged parties and fraud rate."""
     return metrics.unified_summary(unified_frame(spark, root))
 
 
@@ -102,6 +106,7 @@ FROM a"""
 
 
 def unified_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five unified rows in payment arrival order, with their position."""
     return metrics.unified_preview(unified_frame(spark, root, keep=["received_at"]))
 
 
@@ -142,6 +147,7 @@ FROM unified GROUP BY 1"""
 
 
 def stream_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Payment records received per arrival day and cumulatively."""
     return metrics.stream_progress(read_table(spark, root, "payments"))
 
 
@@ -155,6 +161,7 @@ VISIBLE_LAST_DAY = "2025-04-30"
 
 def labels_visible_by_day(spark: SparkSession, root: str, first_day: str = VISIBLE_FIRST_DAY,
                           last_day: str = VISIBLE_LAST_DAY) -> DataFrame:
+    """Fraud reports and reported payments visible at each daily cutoff between two days."""
     return metrics.labels_visible_by_day(read_table(spark, root, "fraud_reports"), first_day, last_day)
 
 
@@ -166,6 +173,7 @@ FROM generate_series(TIMESTAMP '2024-10-01', TIMESTAMP '2025-04-30', INTERVAL 1
 
 
 def fraud_rate_by_risk_level(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate per (source, destination) risk level pair: do risk flags predict reported fraud?"""
     return metrics.fraud_rate(unified_frame(spark, root), "src_risk_flag", "dest_risk_flag")
 
 
@@ -178,6 +186,7 @@ FROM unified GROUP BY 1, 2"""
 
 
 def fraud_rate_by_account_age(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate by the paying account's age at payment time, in fixed day bands."""
     return metrics.fraud_rate_by_account_age(unified_frame(spark, root))
 
 
@@ -193,6 +202,7 @@ FROM b GROUP BY 1"""
 
 
 def label_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Days from payment to the report that labels it, with the cumulative share of cases."""
     return metrics.label_lag_distribution(unified_frame(spark, root))
 
 
@@ -205,6 +215,7 @@ SELECT lag_days, cases, sum(cases) OVER (ORDER BY lag_days) / sum(cases) OVER ()
 
 
 def top_fraud_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 receiving accounts with the most reported-fraud payments, a first list for mule review."""
     return metrics.top_fraud_destinations(unified_frame(spark, root))
 
 
@@ -219,6 +230,7 @@ FROM g WHERE fraud_rows > 0 ORDER BY fraud_rows DESC, dest_account_id LIMIT 20""
 
 
 def destination_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 receiving accounts with the most payments and their share of all payments."""
     return metrics.destination_concentration(read_table(spark, root, "payments"))
 
 
@@ -232,6 +244,7 @@ FROM g ORDER BY payments DESC, dest_account_id LIMIT 10"""
 
 
 def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per account seen in payments: money sent and received, fraud involvement, opening date and risk."""
     return metrics.account_activity_summary(unified_frame(spark, root))
 
 
@@ -255,6 +268,7 @@ LEFT JOIN risk_highest k ON g.account_id = k.account_id"""
 
 
 def payment_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How late payments reach the landing zone, per payment day: late arrivals and the worst delay."""
     return metrics.payment_arrival_lag(read_table(spark, root, "payments"))
 
 
@@ -266,6 +280,7 @@ FROM payments WHERE "timestamp" IS NOT NULL GROUP BY 1"""
 
 
 def fraud_cases_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reported fraud per payment month and fraud type: cases and amounts."""
     return metrics.fraud_cases_by_month(unified_frame(spark, root))
 
 
@@ -296,14 +311,17 @@ WHERE m.max_per_hour >= 20 GROUP BY 1, 2"""
 
 
 def daily_distinct_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct paying and receiving accounts per payment day (HyperLogLog, within a few percent)."""
     return metrics.daily_distinct_accounts_approx(read_table(spark, root, "payments"))
 
 
 def amount_quantiles_by_fraud(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amounts of fraud and non-fraud payments."""
     return metrics.amount_quantiles_by_fraud(unified_frame(spark, root))
 
 
 def label_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile label lag per fraud type, to size the maturity window."""
     return metrics.label_lag_quantiles(unified_frame(spark, root))
 
 
