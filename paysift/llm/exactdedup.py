@@ -55,10 +55,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k
                                         F.when(F.col("_maybe"), F.sha2(folded(F.col(text)), 256)).alias("_hash")),
                           "hashed")
     scratch.drop("sketch", "starts")
-    groups = (hashed.where("_hash is not null").groupBy("_hash")
-              .agg(F.max(key).alias("_keep"), F.count(F.lit(1)).alias("_size")).where("_size > 1")
-              .withColumnRenamed("_hash", "_group"))
-    return (hashed.join(groups, F.col("_hash") == F.col("_group"), "left")
+    alone, maybe = hashed.where("_hash is null"), hashed.where("_hash is not null")
+    groups = scratch.save(maybe.groupBy(F.col("_hash").alias("_group")).agg(F.max(key).alias("_keep"), F.count(F.lit(1)).alias("_size"))
+                          .where("_size > 1"), "groups")
+    return (maybe.join(groups, F.col("_hash") == F.col("_group"), "left")
+            .unionByName(alone, allowMissingColumns=True)
             .select(key, *keep, F.coalesce("_keep", F.col(key)).alias("keep_id"),
                     F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
                     F.coalesce(F.col(key) == F.col("_keep"), F.col("_keep").isNull()).alias("kept")))
