@@ -9,9 +9,10 @@ square root of what independent tables need.
 
 Documents that share a key are candidates.  Only links confirmed on the full
 shingle sets count.  Groups are never expanded into all pairs: members are
-first compared with the least member of a table's group, and linked ones
-merged; only pairs that are still in different components are then compared
-one by one.
+first compared with the most central members of their tables' groups, those
+that share the most keys with others, and linked ones merged.  Candidates that
+are still in different components are then paired exactly: similar sets must
+share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.joins import only_buckets_of
@@ -96,6 +97,31 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .select("a", "b", "mine", "theirs").mapInArrow(confirm, "a long, b long"))
 
 
+def _rarest(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of each text's shingles, from the rarest on, as many as similar texts
+    must meet in: ``unit``, ``n``, ``shingle`` and its ``place`` from 1.
+
+    If the first shingle two sets share stands at some place in both, they can
+    share only what follows it.  Texts with many shingles of their own thus
+    meet no one, however much they have in common with a large group."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(1)):
+                found = distinct_shingles(part, size)
+                cuts = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
+                yield pa.record_batch([batch.column(0).slice(at, len(part)),
+                                       lists(np.concatenate(found).view(np.int64), cuts)], ["unit", "shingles"])
+                at += len(part)
+
+    rows = (texts.select("unit", "body").mapInArrow(sets, "unit long, shingles array<long>")
+            .select("unit", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")))
+    spread = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    by_rarity = Window.partitionBy("unit").orderBy("texts", "shingle")
+    return (rows.join(spread, "shingle").withColumn("place", F.row_number().over(by_rarity))
+            .where(f"texts > 1 and 100 * (n - place + 1) >= {percent} * n").select("unit", "n", "shingle", "place"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
                     bands: int = 10, width: int = 3, seed: int = 11) -> DataFrame:
     """One row per document: key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -126,9 +152,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     keys = (units.select("unit", "second", F.posexplode("first").alias("i", "x"))
             .select("unit", "i", "x", F.posexplode("second").alias("j", "y"))
             .select("unit", F.xxhash64("i", "j", "x", "y").alias("key")))
-    shared = scratch.save(keys.groupBy("key").agg(F.min("unit").alias("least"), F.count(F.lit(1)).alias("_n"))
-                          .where("_n > 1").drop("_n"), "shared")
+    shared = scratch.save(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared")
     grouped = scratch.save(keys.join(shared, "key"), "grouped")
+    central = scratch.save(grouped.groupBy("unit").agg(F.sum("members").alias("ties")), "central")
+    leaders = scratch.save(grouped.join(central, "unit").groupBy("key")
+                           .agg(F.max(F.struct("ties", "unit")).alias("leader")).select("key", "leader.unit"), "leaders")
+    led = grouped.join(leaders.withColumnRenamed("unit", "leader"), "key")
 
     n_hashes = min(2 * bands * width, 64)
     chance = (1 - percent / 100) * 0.75
@@ -140,36 +169,51 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         return (f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n) and "
                 f"bit_count(({x}.low ^ {y}.low) | ({x}.high ^ {y}.high)) <= {most_apart}")
 
-    near = (grouped.where("unit != least").groupBy(F.col("unit").alias("a"), F.col("least").alias("b"))
+    near = (led.where("unit != leader").groupBy(F.col("unit").alias("a"), F.col("leader").alias("b"))
             .agg(F.count(F.lit(1)).alias("tables")).alias("p")
             .join(traits.alias("x"), F.expr("p.a = x.unit")).join(traits.alias("y"), F.expr("p.b = y.unit"))
             .where(alike("x", "y")).select("a", "b", "tables"))
-    pairs = scratch.save(near.groupBy("a").agg(F.max_by("b", F.struct("tables", "b")).alias("closest"), F.min("b").alias("lowest"))
-                         .select("a", F.explode(F.array_distinct(F.array("closest", "lowest"))).alias("b")), "pairs")
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("tables", "b")), asc=False), 1, 3)
+    pairs = scratch.save(near.groupBy("a").agg(closest.alias("closest")).select("a", F.explode("closest.b").alias("b")), "pairs")
     one_text = bodies.select("unit", "body")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
+    def texts_of(wanted: DataFrame, name: str) -> DataFrame:
         texts = only_buckets_of(one_text, "unit", wanted, "unit").groupBy("unit").agg(F.first("body").alias("body"))
-        texts = scratch.save(texts, f"texts-{name}")
+        return scratch.save(texts, name)
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct(), f"texts-{name}")
         links = scratch.save(_linked(pairs, texts, size, percent), f"links-{name}")
         scratch.drop(f"texts-{name}")
         return links
 
     links = confirmed(pairs, "first")
     merged = scratch.save(connected_components(links, "a", "b").select(F.col("vertex").alias("unit"), "component"), "merged")
-    parts = (grouped.select("key", "unit").join(merged, "unit", "left")
-             .select("key", "unit", F.coalesce("component", "unit").alias("component")))
-    mixed_keys = (parts.groupBy("key", "component").agg(F.count(F.lit(1)).alias("_n"))
-                  .groupBy("key").agg(F.max_by("component", "_n").alias("main"), F.count(F.lit(1)).alias("_parts"))
-                  .where("_parts > 1").drop("_parts"))
-    open_keys = scratch.save(parts.join(mixed_keys, "key").join(traits, "unit"), "open")
-    apart = (open_keys.where("component != main").alias("x").join(open_keys.alias("y"), F.expr(
-        "x.key = y.key and x.component != y.component and (y.component = y.main or x.unit < y.unit) and " + alike("x", "y")))
-        .select(F.least("x.unit", "y.unit").alias("a"), F.greatest("x.unit", "y.unit").alias("b")).distinct())
-    done = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = scratch.save(apart.join(done, ["a", "b"], "left_anti"), "rest")
-    scratch.drop("grouped", "shared", "open")
+
+    def across(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+        """Rows whose ``by`` occurs in several components, and those of them
+        outside its largest one.  Every pair across components has one there."""
+        rows = rows.join(merged, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
+        largest = (rows.groupBy(by, "component").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy(by).agg(F.max_by("component", "_n").alias("main"), F.count(F.lit(1)).alias("_parts"))
+                   .where("_parts > 1").drop("_parts"))
+        rows = scratch.save(rows.join(largest, by), f"across-{by}")
+        return rows, rows.where("component != main")
+
+    met, odd = across(grouped.select("key", "unit").join(traits, "unit"), "key")
+    apart = F.expr("x.key = y.key and x.component != y.component and " + alike("x", "y"))
+    unsettled = (odd.alias("x").join(met.alias("y"), apart, "left_semi").select("unit")
+                 .unionByName(met.alias("x").join(odd.alias("y"), apart, "left_semi").select("unit")).distinct())
+    unsettled = scratch.save(unsettled, "unsettled")
+    scratch.drop("grouped", "shared", "central", "leaders", "across-key")
+    beginnings = _rarest(texts_of(unsettled, "texts-unsettled").join(unsettled, "unit", "left_semi"), size, percent)
+    met, odd = across(scratch.save(beginnings, "beginnings"), "shingle")
+    enough = F.expr(f"""x.shingle = y.shingle and x.component != y.component and (y.component = y.main or x.unit < y.unit)
+                    and {100 + percent} * (1 + least(x.n - x.place, y.n - y.place)) >= {percent} * (x.n + y.n)""")
+    rest = (odd.alias("x").join(met.alias("y"), enough)
+            .select(F.least("x.unit", "y.unit").alias("a"), F.greatest("x.unit", "y.unit").alias("b")).distinct())
+    rest = scratch.save(rest, "rest")
+    scratch.drop("texts-unsettled", "beginnings", "across-shingle")
     more = confirmed(rest, "rest")
     if not more.isEmpty():
         merged = connected_components(links.unionByName(more), "a", "b").select(F.col("vertex").alias("unit"), "component")
