@@ -57,6 +57,7 @@ def mix(rows: DataFrame, key: str = "doc_id", source: str = "source", size: str
     others are taken whole, once for each epoch.  Null sources form a source.
     Repeated rows are documents of their own; sizes of 0 take nothing."""
     scratch = Scratch(rows.sparkSession, "mix")
+    rows = scratch.save(rows, "rows")
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
     summed = running_totals(drawn, scratch, "drawn", [source], ["_draw", key, size], size)
     targets = source_targets(rows.groupBy(source).agg(F.sum(size).alias("source_size")), source)

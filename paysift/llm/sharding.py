@@ -26,7 +26,7 @@ def interleaved_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", sour
     a source; repeated rows each get a slot; an empty table gives no rows.
     Pass narrow rows and join the texts back by key."""
     scratch = Scratch(rows.sparkSession, "shards")
-    rows = rows.withColumn("_one", F.lit(1)).withColumn("_draw", F.xxhash64(F.lit(seed), F.col(shuffle)))
+    rows = scratch.save(rows.withColumn("_one", F.lit(1)).withColumn("_draw", F.xxhash64(F.lit(seed), F.col(shuffle))), "rows")
     ranked = running_totals(rows, scratch, "by_source", [source], ["_draw", key], "_one")
     spread = (ranked.withColumn("_part", (F.col("before") + 0.5) / F.col("total")).drop("before", "total"))
     placed = running_totals(spread, scratch, "by_part", [], ["_part", source, "_draw", key], "_one")
