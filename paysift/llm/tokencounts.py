@@ -77,27 +77,16 @@ def _count(path: str, texts: pa.Array, frequent: np.ndarray, known: np.ndarray)
     return counts
 
 
-def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", sample_rows: int = 4000,
-                   size: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``size`` most frequent words of at most ``sample_rows``
-    documents, sorted, and their token counts.  The sample only decides which
-    words are looked up fast; it doesn't change any result."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column(0)):
-                words = Words(texts)
-                hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-                if len(hashes):
-                    lengths = _lengths(tokenizer, words, first, hashes)
-                    yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(lengths), pa.array(n)],
-                                          ["word", "n_tokens", "n"])
-
-    rows = (docs.select(F.col(text).cast("binary").alias("text")).limit(sample_rows)
-            .mapInArrow(tally, "word long, n_tokens long, n long")
-            .groupBy("word", "n_tokens").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect())
-    hashes = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.array([r["n_tokens"] for r in rows], np.int64)[order]
+def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", sample_rows: int = 2000,
+                   sample_chars: int = 1 << 14, size: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``size`` most frequent words in the beginnings of the
+    first ``sample_rows`` documents, sorted, and their token counts.  The
+    sample only decides which words are looked up fast, not any result."""
+    sample = docs.select(F.substring(text, 1, sample_chars).cast("binary").alias("text")).limit(sample_rows).toArrow()
+    words = Words(pa.concat_arrays([pa.array([], pa.binary()), *sample["text"].cast(pa.binary()).chunks]))
+    hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+    top = np.sort(np.argsort(-n, kind="stable")[:size])
+    return hashes[top], _lengths(tokenizer, words, first[top], hashes[top])
 
 
 def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
