@@ -200,9 +200,9 @@ def risk_delivery_selection(spark: SparkSession, root: str) -> DataFrame:
     """The risk input the incremental job uses: the weekly batch deliveries
     if any exist, otherwise the full risk file, never both; then the
     highest repaired level per account."""
-    from paysift.operators.history import BATCH_RISK_FILE, FULL_RISK_FILE
+    from paysift.operators.history import FULL_RISK_FILE
     risk = read_table(spark, root, "risk_flags")
-    is_batch = F.col("delivery_file").rlike(BATCH_RISK_FILE)
+    is_batch = F.col("delivery_file").rlike(r"^risk_feed_batch_.*[.]csv$")
     has_batch = risk.select(F.count_if(is_batch) > 0).scalar()
     chosen = risk.where(F.when(has_batch, is_batch).otherwise(F.col("delivery_file") == FULL_RISK_FILE))
     return reduce.risk_highest(chosen)
@@ -212,8 +212,8 @@ RISK_DELIVERY_SELECTION_SQL = f"""
 WITH chosen AS (
   SELECT * FROM risk_flags
   WHERE CASE WHEN EXISTS (SELECT 1 FROM risk_flags
-                          WHERE regexp_full_match(delivery_file, '^risk_feed_batch_([0-9]{{8}})[.]csv$'))
-             THEN regexp_full_match(delivery_file, '^risk_feed_batch_([0-9]{{8}})[.]csv$')
+                          WHERE regexp_full_match(delivery_file, '^risk_feed_batch_.*[.]csv$'))
+             THEN regexp_full_match(delivery_file, '^risk_feed_batch_.*[.]csv$')
              ELSE delivery_file = 'external_risk_feed.csv' END)
 SELECT account_id, max({sp.flag_level('risk_flag')}) AS risk_flag FROM chosen GROUP BY 1"""
 

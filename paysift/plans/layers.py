@@ -29,19 +29,12 @@ from paysift.sources.tables import FEEDS, Feeds, read_feeds
 GOLD_COLUMNS = enrich.UNIFIED_COLUMNS + ["payment_date"]
 
 
-#: Files written per payment date.  Rows of one date are spread over this
-#: many tasks by a hash salt, so a busy date is never written by one task and
-#: a task never writes a file for every date.
-FILES_PER_DATE = 2
-
-
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", files_per_date: int = FILES_PER_DATE,
-                  dynamic: bool = True) -> None:
-    """Write gold rows partitioned by ``payment_date``.  With ``dynamic``
-    only the dates present in ``df`` are replaced; otherwise the whole
-    table is."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in enrich.UNIFIED_COLUMNS]), F.lit(files_per_date))
-    (df.repartition(F.col("payment_date"), salt)
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True) -> None:
+    """Write gold rows partitioned by ``payment_date``.  Adaptive execution
+    splits busy dates over as many tasks as their size asks for.  With
+    ``dynamic`` only the dates present in ``df`` are replaced; otherwise the
+    whole table is."""
+    (df.hint("rebalance", "payment_date")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy("payment_date").parquet(path))
 
@@ -105,7 +98,8 @@ def feeds_before(feeds: Feeds, cutoff) -> Feeds:
     before it, snapshots dated before it, the full risk file and the batch
     risk files dated before it."""
     c = ntz_literal(cutoff)
-    name_date = F.to_date(F.regexp_extract("delivery_file", BATCH_RISK_FILE, 1), "yyyyMMdd")
+    name_date = F.when(F.col("delivery_file").rlike(BATCH_RISK_FILE),
+                       F.to_date(F.regexp_extract("delivery_file", BATCH_RISK_FILE, 1), "yyyyMMdd"))
     risk_known = (F.col("delivery_file") == FULL_RISK_FILE) | (name_date.cast("timestamp_ntz") < c)
     return Feeds(payments=feeds.payments.where(F.col("received_at") < c),
                  account_snapshots=feeds.account_snapshots.where(F.col("snapshot_date").cast("timestamp_ntz") < c),
@@ -128,10 +122,10 @@ def candidate_dates(before: Feeds, after: Feeds) -> DataFrame:
     """Payment dates that new payments, reports, flags or snapshots can
     touch: a superset of the dates whose gold rows change, found from the
     (small) dimension differences instead of comparing all of gold."""
-    # The payment log is append-only in arrival order: new rows arrived after
-    # the last row of the previous state.
+    # The payment log is append-only in arrival order: new rows arrived with or
+    # after the last row of the previous state.
     last_seen = before.payments.select(F.max("received_at")).scalar()
-    new_payments = (after.payments.where(last_seen.isNull() | (F.col("received_at") > last_seen))
+    new_payments = (after.payments.where(last_seen.isNull() | (F.col("received_at") >= last_seen))
                     .select(F.to_date("timestamp").alias("payment_date")))
     lab_b = reduce.labels_latest(before.fraud_reports)
     lab_a = reduce.labels_latest(after.fraud_reports)

@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="paysift-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -73,14 +75,3 @@ def materialize(df, job: str):
     path = new_run_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df):
-    """Spread a scan that yields fewer partitions than the session has
-    cores (a small table, or one large row group read by a single task)
-    over all cores with a round-robin repartition.  Large inputs already
-    have more partitions than cores and pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.session import spread
 
 FEEDS = ("payments", "account_snapshots", "risk_flags", "fraud_reports")
 
@@ -33,18 +32,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-#: Fact-sized tables: their scans are spread over all cores when a file
-#: yields fewer partitions than cores (see ``paysift.session.spread``).
-FACT_TABLES = ("payments", "feed_files")
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table; a missing table raises ``FileNotFoundError``."""
     try:
         df = spark.read.parquet(table_path(root, name))
     except AnalysisException as exc:
         raise FileNotFoundError(f"feed table {name!r} is not readable under {root}: {exc}") from exc
-    return spread(df) if name in FACT_TABLES else df
+    return df
 
 
 @dataclass(frozen=True)

@@ -47,10 +47,9 @@ def append_log(stream: DataFrame, log_dir: str, checkpoint: str, available_now:
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """The committed content of a log written by ``append_log``; an empty
     typed table before the first commit."""
-    try:
-        return spark.read.schema(schema).parquet(log_dir)
-    except Exception:
+    if not folder_exists(spark, log_dir):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log_dir)
 
 
 def _batch_writer(target: str):
@@ -95,10 +94,9 @@ def risk_state(stream: DataFrame, state_dir: str, checkpoint: str, available_now
 
 def read_risk_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Current risk state: the maximum over every written update."""
-    try:
-        updates = spark.read.parquet(state_dir)
-    except Exception:
+    if not folder_exists(spark, state_dir):
         return None
+    updates = spark.read.parquet(state_dir)
     return updates.groupBy("account_id").agg(F.max("risk_flag").cast("int").alias("risk_flag"))
 
 
@@ -115,13 +113,19 @@ def label_state(stream: DataFrame, state_dir: str, checkpoint: str, available_no
 
 
 def read_label_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        updates = spark.read.parquet(state_dir)
-    except Exception:
+    if not folder_exists(spark, state_dir):
         return None
+    updates = spark.read.parquet(state_dir)
     return reduce.labels_latest(updates.select("payment_id", "fraud_type", "fraud_reported_date"))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``.  Only a missing folder counts
+    as no data; an unreadable one fails where it is read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create ``path`` on the job's file system if it does not exist."""
     jvm = spark.sparkContext._jvm

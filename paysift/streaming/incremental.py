@@ -99,10 +99,9 @@ class IncrementalConsolidation:
     # Current state -----------------------------------------------------
 
     def _batches(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception:
+        if not fs.folder_exists(self.spark, self._path(name)):
             return self.spark.createDataFrame([], f"{schema}, batch_id INT")
+        return self.spark.read.parquet(self._path(name))
 
     def payments(self) -> DataFrame:
         return self._batches("payments_log", schemas.PAYMENTS)

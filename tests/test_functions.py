@@ -71,3 +71,10 @@ def test_latest_report_ordering(spark):
     got = {r[0]: (r[1]["fraud_type"], r[1]["fraud_reported_date"])
            for r in df.groupBy("payment_id").agg(pick_latest_report()).collect()}
     assert got == {"P": ("a", dt.datetime(2024, 2, 1)), "Q": (None, dt.datetime(2024, 1, 1)), "R": (None, None)}
+
+
+def test_long_quoted_line_splits(spark):
+    """A field with many doubled quotes neither overflows the stack nor slows the split."""
+    line = 'a,"' + '""' * 100_000 + ',x",,b'
+    row = spark.createDataFrame([(line,)], "line string").select(split_csv_line("line").alias("f")).first()
+    assert row.f == ["a", '"' * 100_000 + ",x", "", "b"]
