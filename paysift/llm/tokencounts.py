@@ -77,13 +77,13 @@ def _count(path: str, texts: pa.Array, frequent: np.ndarray, known: np.ndarray)
     return counts
 
 
-def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", sample_rows: int = 2000,
+def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", sample_rows: int = 4000,
                    sample_chars: int = 1 << 14, size: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size`` most frequent words in the beginnings of the
     first ``sample_rows`` documents, sorted, and their token counts.  The
     sample only decides which words are looked up fast, not any result."""
-    sample = docs.select(F.substring(text, 1, sample_chars).cast("binary").alias("text")).limit(sample_rows).toArrow()
-    words = Words(pa.concat_arrays([pa.array([], pa.binary()), *sample["text"].cast(pa.binary()).chunks]))
+    sample = docs.select(F.substring(text, 1, sample_chars).alias("text")).take(sample_rows)
+    words = Words(pa.array([(r.text or "").encode() for r in sample], pa.binary()))
     hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
     top = np.sort(np.argsort(-n, kind="stable")[:size])
     return hashes[top], _lengths(tokenizer, words, first[top], hashes[top])
