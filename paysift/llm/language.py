@@ -80,55 +80,50 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _features(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Distinct buckets of each document with their shares: at most BUCKETS."""
+    """Distinct buckets of each document, at most BUCKETS, with their shares;
+    two bytes each, as one task holds the sample."""
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 codes, inside = subwords(batch.column(1).slice(i, 1))
                 at, n = np.unique(codes[:, :inside.shape[1]][inside], return_counts=True)
                 if len(at):
-                    yield pa.record_batch([batch.column(0).slice(i, 1), pa.array([at.astype(np.int32)]),
-                                           pa.array([(n / n.sum()).astype(np.float32)]), batch.column(2).slice(i, 1)],
+                    yield pa.record_batch([batch.column(0).slice(i, 1), pa.array([at.astype(np.uint16).tobytes()]),
+                                           pa.array([(n / n.max()).astype(np.float16).tobytes()]), batch.column(2).slice(i, 1)],
                                           ["lang", "at", "share", "draw"])
 
     return (docs.select(F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text"), "draw")
-            .mapInArrow(bag, "lang string, at array<int>, share array<float>, draw long"))
+            .mapInArrow(bag, "lang string, at binary, share binary, draw long"))
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 1000,
-          most_languages: int = 200, dims: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 5) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language, for the
-    ``most_languages`` most frequent ones, drawn by a hash of their keys.  Rows without text or
-    language aren't used.  Reruns give the same model."""
-    labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(most_languages).collect()
-    if not sizes:
-        return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1), 1.0, 0.0)
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r[lang], min(1.0, per_language / r["count"]))])
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), F.col(key)))
-    sample = drawn.where(F.pmod("draw", F.lit(1 << 20)) / (1 << 20) < shares[F.col(lang)])
-    sample = _features(sample, text, lang).limit(2 * per_language * len(sizes)).toArrow().sort_by("draw")
-    languages = sorted(r[lang] for r in sizes)
+def _fit(sample: pa.Table, languages: list[str], dims: int, epochs: int, rate: float, seed: int) -> LanguageModel:
+    """Train on four fifths of the sample and calibrate on the rest."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(sample.num_rows)
+    order = np.argsort(sample["draw"].to_numpy(), kind="stable")[rng.permutation(sample.num_rows)]
     y = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
-    at, share = ([x.values.to_numpy() for x in sample[c]] for c in ("at", "share"))
+    at = [np.frombuffer(x.as_buffer(), np.uint16) for x in sample["at"]]
+    parts = [np.frombuffer(x.as_buffer(), np.float16) for x in sample["share"]]
     held, fitted = order[: len(order) // 5], order[len(order) // 5:]
 
+    def share(i: int) -> np.ndarray:
+        part = parts[i].astype(np.float32)
+        return part / part.sum()
+
     table = rng.normal(0, 0.1, (BUCKETS, dims)).astype(np.float32)
     weights, bias = rng.normal(0, 0.1, (dims, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in rng.permutation(fitted):
-            mean = share[i] @ table[at[i]]
+            own = share(i)
+            mean = own @ table[at[i]]
             slope = softmax(mean @ weights + bias)
             slope[y[i]] -= 1
-            table[at[i]] -= step * 20 * share[i][:, None] * (weights @ slope)
+            table[at[i]] -= step * 20 * own[:, None] * (weights @ slope)
             weights -= step * 0.1 * np.outer(mean, slope)
             bias -= step * 0.01 * slope
     scores = np.ascontiguousarray((table @ weights).T)
     held = held if len(held) else fitted
-    logits = np.array([scores[:, at[i]] @ share[i] for i in held]) + bias
+    logits = np.array([scores[:, at[i]] @ share(i) for i in held]) + bias
     loss = {s: -np.log(np.maximum(softmax(s * logits)[np.arange(len(held)), y[held]], 1e-9)).mean()
             for s in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
     scale = min(loss, key=loss.get)
@@ -136,6 +131,43 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     return LanguageModel(languages, scores, bias, scale, float(min(least, 1.0) * 0.9))
 
 
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 1000,
+          most_languages: int = 200, dims: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 5) -> LanguageModel:
+    """Fit on about ``per_language`` documents of each language, for the
+    ``most_languages`` most frequent ones, drawn by a hash of their keys.  Rows without text or
+    language aren't used; if no text has a letter, the model knows no language.
+    Reruns give the same model.
+
+    The sample has at most twice ``per_language`` documents for each language,
+    so one task holds it, and only the model comes back."""
+    labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    sizes = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(most_languages).collect()
+    if not sizes:
+        return _untrained()
+    languages = sorted(r[lang] for r in sizes)
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r[lang], min(1.0, per_language / r["count"]))])
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), F.col(key)))
+    sample = drawn.where(F.pmod("draw", F.lit(1 << 20)) / (1 << 20) < shares[F.col(lang)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if batch.num_rows]
+        if rows:
+            model = _fit(pa.Table.from_batches(rows), languages, dims, epochs, rate, seed)
+            yield pa.record_batch([pa.array([model.scores.tobytes()]), pa.array([model.bias.tobytes()]),
+                                   pa.array([model.scale]), pa.array([model.floor])], ["scores", "bias", "scale", "floor"])
+
+    fitted = (_features(sample, text, lang).limit(2 * per_language * len(sizes)).coalesce(1)
+              .mapInArrow(fit, "scores binary, bias binary, scale double, floor double").collect())
+    if not fitted:
+        return _untrained()
+    scores = np.frombuffer(fitted[0]["scores"], np.float32).reshape(len(languages), BUCKETS)
+    return LanguageModel(languages, scores, np.frombuffer(fitted[0]["bias"], np.float32), fitted[0]["scale"], fitted[0]["floor"])
+
+
+def _untrained() -> LanguageModel:
+    return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1), 1.0, 0.0)
+
+
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
              least_subwords: int = 100) -> DataFrame:
     """One row per document: key, ``lang_pred``, ``score`` (its probability)
