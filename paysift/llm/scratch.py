@@ -38,10 +38,14 @@ def keyed(df: DataFrame, key: str, columns: str) -> StructType:
     return StructType([StructField(key, df.schema[key].dataType), *StructType.fromDDL(columns)])
 
 
-def numbered(df: DataFrame, scratch: Scratch, name: str) -> tuple[DataFrame, str]:
-    """``df`` written with a number for each row, and that column's name.
-    Repeated rows and repeated or null ids can then be told apart."""
+def placed(df: DataFrame) -> tuple[DataFrame, str]:
+    """A table read from Parquet files with each row's place (a hash of its
+    file's path, and its number in the file), and that column's name.
+    Repeated rows and repeated or null ids can then be told apart without
+    writing the table anew, and a task that is run again finds the same places."""
     column = "row"
     while column.lower() in map(str.lower, df.columns):
         column += "_"
-    return scratch.save(df.withColumn(column, F.monotonically_increasing_id()), name), column
+    source = df.metadataColumn("_metadata")
+    place = F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("number"))
+    return df.withColumn(column, place), column
