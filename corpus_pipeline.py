@@ -4,7 +4,8 @@ Stages run in order; each works on everything the one before kept, and all but
 the last return the columns of ``documents``.  Every stage's result is written
 and read again, so a lost executor costs the tasks it ran, not earlier stages.
 Stages therefore take tables read from Parquet files, and tell rows apart by
-their places in them.  An empty table stays empty; null and empty texts pass
+their ids and places in them; which rows are kept depends on the ids, so a
+second run agrees.  An empty table stays empty; null and empty texts pass
 the filters; repeated rows count as near copies, of which one stays.
 """
 
@@ -26,7 +27,7 @@ def _only_kept(docs: DataFrame, job: str, judge: Callable[[DataFrame, str], Data
     """Rows of ``docs`` without those that ``judge`` doesn't keep.  Usually few
     go, so their numbers are joined, not those of the rows that stay."""
     scratch = Scratch(docs.sparkSession, job)
-    rows, row = placed(docs)
+    rows, row = placed(docs, "doc_id")
     dropped = scratch.save(judge(rows, row).where("not kept").select(row), "dropped")
     return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
@@ -53,9 +54,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Take documents so that each source's words meet its weight; a source
     that is smaller than its share is repeated."""
     scratch = Scratch(spark, "mixed-sources")
-    rows, row = placed(docs)
-    sized = rows.select(row, "source", mixing.word_count("text").alias("size"))
-    copies = mixing.mix(sized, key=row).where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias("_copies"))
+    rows, row = placed(docs, "doc_id")
+    sized = rows.select(row, "source", "doc_id", mixing.word_count("text").alias("size"))
+    copies = mixing.mix(sized, key=row, shuffle="doc_id").where("copies > 0")
+    copies = copies.select(row, F.sequence(F.lit(1), "copies").alias("_copies"))
     taken = rows.join(scratch.save(copies, "copies"), row)
     return taken.select(*docs.columns, F.explode("_copies").alias("_copy")).select(*docs.columns)
 
@@ -63,7 +65,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``; every shard has the same mix of sources."""
     scratch = Scratch(spark, "sharded")
-    rows, row = placed(docs)
+    rows, row = placed(docs, "doc_id")
     narrow = rows.select(row, "source", F.xxhash64("text").alias("text_hash"))
     places = sharding.interleaved_shards(narrow, N_SHARDS, key=row).select(row, "shard", "slot")
     return rows.drop("shard", "slot").join(scratch.save(places, "places"), row).drop(row)

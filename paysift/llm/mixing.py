@@ -48,17 +48,19 @@ def source_targets(sizes: DataFrame, source: str = "source", size: str = "source
             .drop("_weight", "_limit", "_share"))
 
 
-def mix(rows: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size", seed: int = 29) -> DataFrame:
+def mix(rows: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size", seed: int = 29,
+        shuffle: str | None = None) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to rows of documents.
 
     ``taken`` counts the words the mix takes from a document, repeats counted;
     ``copies`` is that in whole documents.  Every source's taken words equal
     its target rounded down: its last document may be cut short, and the
     others are taken whole, once for each epoch.  Null sources form a source.
-    Repeated rows are documents of their own; sizes of 0 take nothing."""
+    Repeated rows are documents of their own; sizes of 0 take nothing.
+    ``shuffle`` names the column whose seeded hash orders a source, if not the key."""
     scratch = Scratch(rows.sparkSession, "mix")
     rows = scratch.save(rows, "rows")
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(shuffle or key)))
     summed = running_totals(drawn, scratch, "drawn", [source], ["_draw", key, size], size)
     targets = source_targets(rows.groupBy(source).agg(F.sum(size).alias("source_size")), source)
     targets = scratch.save(targets.withColumnRenamed(source, "_source"), "targets")

@@ -38,14 +38,16 @@ def keyed(df: DataFrame, key: str, columns: str) -> StructType:
     return StructType([StructField(key, df.schema[key].dataType), *StructType.fromDDL(columns)])
 
 
-def placed(df: DataFrame) -> tuple[DataFrame, str]:
+def placed(df: DataFrame, *first: str) -> tuple[DataFrame, str]:
     """A table read from Parquet files with each row's place (a hash of its
     file's path, and its number in the file), and that column's name.
     Repeated rows and repeated or null ids can then be told apart without
-    writing the table anew, and a task that is run again finds the same places."""
+    writing the table anew, and a task that is run again finds the same places.
+    Columns named ``first`` come before the place, so that rows sort by them and
+    the names of files only settle ties."""
     column = "row"
     while column.lower() in map(str.lower, df.columns):
         column += "_"
     source = df.metadataColumn("_metadata")
-    place = F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("number"))
+    place = F.struct(*first, F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("number"))
     return df.withColumn(column, place), column

@@ -60,3 +60,13 @@ def test_empty_table_stays_empty(spark, folder, tmp_path):
     read(spark, folder).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_kept_do_not_depend_on_file_names(spark, folder, tmp_path):
+    read(spark, folder).where("doc_id is not null").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    renamed, docs = read(spark, str(tmp_path)), read(spark, folder).where("doc_id is not null")
+    docs.write.parquet(f"{tmp_path}/again.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/again.parquet")
+    for stage in (corpus_pipeline.one_of_near_copies, corpus_pipeline.mixed_sources):
+        first, second = stage(spark, docs, folder), stage(spark, renamed, folder)
+        assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
