@@ -1,4 +1,4 @@
-"""Change history of the account and risk dimensions.
+"""Change history of the account and risk dimensions and of fraud labels.
 
 Snapshots and risk deliveries are few and ordered (one per month, week or
 day), so their ordering tables are tiny; per-account windows run over one
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions import flag_level
+from paysift.functions import flag_level, latest_report_key
 from paysift.operators.reduce import accounts_keep_last
 
 FULL_RISK_FILE = "external_risk_feed.csv"
@@ -99,3 +99,19 @@ def risk_state_history(risk_rows: DataFrame) -> DataFrame:
     w = (Window.partitionBy("account_id").orderBy(delivery_order(F.col("delivery_file")))
          .rowsBetween(Window.unboundedPreceding, 0))
     return per_file.withColumn("state_after", F.max("file_level").over(w))
+
+
+def label_revisions(reports: DataFrame) -> DataFrame:
+    """Per payment and arrival time at which its label changes: the label
+    before and after.  Reports that arrive together are first reduced to the
+    latest, so the window runs over one row per payment and arrival time."""
+    arrivals = (reports.groupBy("payment_id", "received_at").agg(F.min(latest_report_key()).alias("_best")))
+    in_order = Window.partitionBy("payment_id").orderBy("received_at")
+    label = F.min("_best").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    labels = arrivals.withColumn("_new", label).withColumn("_old", F.lag("_new").over(in_order))
+    return (labels.where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select("payment_id", F.row_number().over(in_order).alias("revision"), "received_at",
+                    F.col("_old.fraud_type").alias("old_fraud_type"),
+                    F.col("_old.fraud_reported_date").alias("old_fraud_reported_date"),
+                    F.col("_new.fraud_type").alias("new_fraud_type"),
+                    F.col("_new.fraud_reported_date").alias("new_fraud_reported_date")))

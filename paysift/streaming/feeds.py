@@ -1,10 +1,9 @@
 """Per-feed streaming queries and the durable tables they maintain.
 
-Replay safety: the payment and report logs use Spark's file sink, which
-commits each micro-batch exactly once through its metadata log.  State
-updates go through ``foreachBatch`` and are written to a folder per batch id
-with overwrite, so a replayed batch rewrites the same files; readers reduce
-all batch folders with the same idempotent reduction (maximum, latest).
+Replay safety: every log and state is written through ``foreachBatch`` to a
+folder per batch id with overwrite, so a replayed batch rewrites the same
+files.  Readers of a state reduce all its batch folders with the same
+idempotent reduction (last row, maximum, latest).
 """
 
 from __future__ import annotations
@@ -32,24 +31,21 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
 
 
 def append_log(stream: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
+               processing_time: str | None = None) -> StreamingQuery:
     """Append every record of ``stream`` to a Parquet log, exactly once.
 
     The log is never deduplicated: a record delivered twice by the source is
     kept twice, while a restart or replay adds nothing."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", log_dir))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = stream.writeStream.foreachBatch(_batch_writer(log_dir)).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
-    """The committed content of a log written by ``append_log``; an empty
-    typed table before the first commit."""
+    """The content of a log written by ``append_log``; an empty typed table
+    before the first batch."""
     if not folder_exists(spark, log_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(log_dir)
+    return spark.read.parquet(log_dir).drop("batch_id")
 
 
 def _batch_writer(target: str):
@@ -60,12 +56,14 @@ def _batch_writer(target: str):
 
 def snapshot_versions(stream: DataFrame, versions_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Store each arriving snapshot, reduced to its last row per account, as
-    a version (one folder per snapshot date, replaced on replay)."""
+    """Store each arriving snapshot, reduced to its last row per account, as a
+    version: one folder per snapshot date, with a part for every batch that
+    brought rows of it.  A snapshot may thus arrive over several batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = reduce.accounts_keep_last(batch)
-        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date").parquet(versions_dir))
+        reduced = (batch.groupBy("snapshot_date", "account_id")
+                   .agg(F.max_by("opening_date", "line_no").alias("opening_date"), F.max("line_no").alias("line_no")))
+        (reduced.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(versions_dir))
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, None)
 
@@ -78,7 +76,8 @@ def newest_version(spark: SparkSession, versions_dir: str) -> DataFrame | None:
         return None
     # Partition pruning reads only the newest version's folder.
     versions = spark.read.parquet(versions_dir)
-    return versions.where(F.col("snapshot_date") == F.lit(max(dates)).cast("date")).select("account_id", "opening_date")
+    newest = versions.where(F.col("snapshot_date") == F.lit(max(dates)).cast("date"))
+    return reduce.accounts_keep_last(newest).select("account_id", "opening_date")
 
 
 def risk_state(stream: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -134,19 +133,22 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def progress(query: StreamingQuery) -> list[dict]:
-    """Rows received per micro-batch of a finished or running query."""
-    return [{"batch_id": p["batchId"], "rows": p["numInputRows"]} for p in query.recentProgress]
+def progress(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Rows per batch that a log or state holds, counted from its files."""
+    if not folder_exists(spark, log_dir):
+        return spark.createDataFrame([], "batch_id INT, rows BIGINT")
+    return spark.read.parquet(log_dir).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a ``column=value`` partition folder level under ``path``,
-    from the folder listing alone (no data is read); empty when absent."""
+    from the folder listing alone (no data is read); empty when absent.
+    The folder of null values is left out."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     prefix = f"{column}="
-    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__"]

@@ -5,7 +5,7 @@ Layout under a job folder ``state``::
     landing/<feed>/           new Parquet files of each feed (written by the source)
     payments_log/batch_id=N/  payments received by trigger N
     reports_log/batch_id=N/   fraud reports received by trigger N
-    account_versions/         one reduced snapshot per snapshot date
+    account_versions/         one reduced snapshot per snapshot date, in parts by trigger
     risk_state/batch_id=N/    accounts whose running highest level changed in trigger N
     unified/                  the unified table, partitioned by payment_date
     _refresh/                 what the last completed refresh had seen
@@ -41,18 +41,16 @@ _MARKER = "payments BIGINT, reports BIGINT, risk BIGINT, snapshot STRING"
 
 @dataclass
 class TriggerReport:
-    """What one ``run_once`` did: input rows per feed and whether the
-    unified table was written."""
+    """What one ``run_once`` did: the rows it added to each feed's log or
+    state, and whether the unified table was written."""
 
     rows: dict[str, int]
     refreshed: bool
 
 
-def _batch_log(stream: DataFrame, target: str, checkpoint: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+#: The folder that holds each feed's log or state.
+_TABLES = {"payments": "payments_log", "account_snapshots": "account_versions", "risk_flags": "risk_state",
+           "fraud_reports": "reports_log"}
 
 
 class IncrementalConsolidation:
@@ -79,22 +77,27 @@ class IncrementalConsolidation:
 
     def drain(self) -> dict[str, int]:
         """Run each feed's query until what has landed is consumed."""
+        before = self._rows_held()
         queries = {
-            "payments": _batch_log(self._stream("payments"), self._path("payments_log"),
+            "payments": fs.append_log(self._stream("payments"), self._path("payments_log"),
                                    self._checkpoint("payments")),
             "account_snapshots": fs.snapshot_versions(self._stream("account_snapshots"),
                                                       self._path("account_versions"),
                                                       self._checkpoint("account_snapshots")),
             "risk_flags": fs.risk_state(self._stream("risk_flags"), self._path("risk_state"),
                                         self._checkpoint("risk_flags")),
-            "fraud_reports": _batch_log(self._stream("fraud_reports"), self._path("reports_log"),
+            "fraud_reports": fs.append_log(self._stream("fraud_reports"), self._path("reports_log"),
                                         self._checkpoint("fraud_reports")),
         }
-        rows = {}
-        for feed, query in queries.items():
+        for query in queries.values():
             query.awaitTermination()
-            rows[feed] = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-        return rows
+        held = self._rows_held()
+        return {feed: held[feed] - before[feed] for feed in queries}
+
+    def _rows_held(self) -> dict[str, int]:
+        """Rows in each feed's log or state; Parquet footers have the counts."""
+        return {feed: self.spark.read.parquet(self._path(name)).count() if fs.folder_exists(self.spark, self._path(name))
+                else 0 for feed, name in _TABLES.items()}
 
     # Current state -----------------------------------------------------
 
@@ -130,21 +133,21 @@ class IncrementalConsolidation:
     # Refresh -----------------------------------------------------------
 
     def _marker(self) -> dict | None:
-        try:
-            row = self.spark.read.schema(_MARKER).json(self._path("_refresh")).first()
-        except Exception:
+        if not fs.folder_exists(self.spark, self._path("_refresh")):
             return None
+        row = self.spark.read.schema(_MARKER).json(self._path("_refresh")).first()
         return row.asDict() if row else None
 
     def _seen(self) -> dict:
-        """Newest batch of each log and the newest snapshot date, read from
-        the folder names alone."""
-        def last(name: str):
+        """Newest batch of each log, and the newest snapshot with the last
+        batch that brought rows of it, read from the folder names alone."""
+        def last(name: str) -> int | None:
             ids = [int(v) for v in fs.partition_values(self.spark, self._path(name), "batch_id")]
             return max(ids) if ids else None
         dates = fs.partition_values(self.spark, self._path("account_versions"), "snapshot_date")
-        return {"payments": last("payments_log"), "reports": last("reports_log"),
-                "risk": last("risk_state"), "snapshot": max(dates) if dates else None}
+        newest = max(dates, default=None)
+        return {"payments": last("payments_log"), "reports": last("reports_log"), "risk": last("risk_state"),
+                "snapshot": newest and f"{newest}/{last(f'account_versions/snapshot_date={newest}')}"}
 
     def _accounts_changed(self, marker: dict, seen: dict) -> bool:
         """A risk update or a new snapshot since the last refresh.  Either
@@ -194,7 +197,6 @@ class IncrementalConsolidation:
 
     def result(self) -> DataFrame:
         """The unified table as last refreshed (empty and typed before the first)."""
-        try:
-            return self.spark.read.parquet(self._path("unified")).select(*enrich.UNIFIED_COLUMNS)
-        except Exception:
+        if not fs.folder_exists(self.spark, self._path("unified")):
             return self.spark.createDataFrame([], enrich.UNIFIED_SCHEMA)
+        return self.spark.read.parquet(self._path("unified")).select(*enrich.UNIFIED_COLUMNS)

@@ -2,8 +2,9 @@
 
 Each trigger (every 15 minutes in production) appends the arrived
 payments to an ingest log tagged with their 15-minute arrival interval,
-and writes a provisional enrichment of the same rows against the account
-and risk state known at that moment, marked ``provisional``.  Interval
+and writes a provisional enrichment of the same rows, marked ``provisional``,
+against the account and risk state known when each payment arrived.  A late or
+repeated trigger therefore gives a payment no state from after its arrival.  Interval
 metrics (rows, distinct ids, amount, late rows) are computed from the log,
 so they are exact however the rows of one interval were split over
 triggers.  Both writes go to the trigger's own batch folder with
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysift.operators import enrich
+from paysift import schemas
+from paysift.plans.timeaware import provisional_unified
 from paysift.streaming import feeds as fs
 
 INTERVAL_MINUTES = 15
@@ -30,16 +32,22 @@ def interval_start(ts: Column, minutes: int = INTERVAL_MINUTES) -> Column:
 
 
 def ingest_payments(stream: DataFrame, out_dir: str, checkpoint: str, accounts_dir: str | None = None,
-                    risk_dir: str | None = None, processing_time: str | None = "15 minutes",
+                    risk_log_dir: str | None = None, processing_time: str | None = "15 minutes",
                     available_now: bool = False) -> StreamingQuery:
-    """Start the ingest query; ``available_now`` drains what has landed and stops."""
+    """Start the ingest query; ``available_now`` drains what has landed and stops.
+
+    ``accounts_dir`` holds the stored snapshot versions and ``risk_log_dir`` the
+    log of risk rows; without them the enrichment takes its defaults."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("interval_start", interval_start(F.col("received_at")))
         rows.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
-        accounts = fs.newest_version(spark, accounts_dir) if accounts_dir else None
-        risk = fs.read_risk_state(spark, risk_dir) if risk_dir else None
-        provisional = (enrich.unify(batch, accounts, risk, None, keep=["received_at"])
+        snapshots = (fs.read_log(spark, accounts_dir, schemas.ACCOUNT_SNAPSHOTS) if accounts_dir
+                     else spark.createDataFrame([], schemas.ACCOUNT_SNAPSHOTS))
+        risk = (fs.read_log(spark, risk_log_dir, schemas.RISK_FLAGS) if risk_log_dir
+                else spark.createDataFrame([], schemas.RISK_FLAGS))
+        no_reports = spark.createDataFrame([], schemas.FRAUD_REPORTS)
+        provisional = (provisional_unified(batch, snapshots, risk, no_reports, keep=["received_at"])
                        .withColumn("provisional", F.lit(True)))
         provisional.write.mode("overwrite").parquet(f"{out_dir}/provisional/batch_id={batch_id}")
 

@@ -112,3 +112,49 @@ def test_nothing_written_before_first_payment(spark, tmp_path):
     ed.reports(spark).write.parquet(job.landing("fraud_reports"))
     report = job.run_once()
     assert report.refreshed is False and job.result().count() == 0
+
+
+def test_snapshot_over_two_triggers_keeps_all_accounts(spark, tmp_path):
+    job = IncrementalConsolidation(spark, str(tmp_path))
+    ed.payments(spark).write.parquet(job.landing("payments"))
+    whole = ed.snapshots(spark)
+    for part in ("line_no <= 3", "line_no > 3"):
+        whole.where(part).write.mode("append").parquet(job.landing("account_snapshots"))
+        job.run_once()
+    expected = build_unified(Feeds(ed.payments(spark), whole, None, None))
+    assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
+
+
+def test_unreadable_log_stops_the_refresh(spark, tmp_path):
+    job = IncrementalConsolidation(spark, str(tmp_path))
+    ed.payments(spark).write.parquet(job.landing("payments"))
+    job.run_once()
+    before = job.result().count()
+    broken = tmp_path / "reports_log" / "batch_id=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("not a Parquet file, made up for the test")
+    with pytest.raises(Exception):
+        job.refresh()
+    assert job.result().count() == before
+
+
+def test_ingest_takes_no_state_from_after_a_payment_arrived(spark, tmp_path):
+    from paysift import schemas
+    from paysift.streaming import feeds, microbatch
+    landed = {"payments": ed.payments(spark), "accounts": ed.snapshots(spark, snapshot_date="2024-01-11"),
+              "risk": ed.risk(spark, delivery_file="risk_feed_batch_20240112.csv")}
+    for name, df in landed.items():
+        df.write.parquet(f"{tmp_path}/landing/{name}")
+
+    def stream(name, schema):
+        return feeds.feed_stream(spark, f"{tmp_path}/landing/{name}", schema)
+
+    accounts, risk, out = (f"{tmp_path}/{name}" for name in ("accounts", "risk", "out"))
+    feeds.snapshot_versions(stream("accounts", schemas.ACCOUNT_SNAPSHOTS), accounts, f"{tmp_path}/c1").awaitTermination()
+    feeds.append_log(stream("risk", schemas.RISK_FLAGS), risk, f"{tmp_path}/c2").awaitTermination()
+    microbatch.ingest_payments(stream("payments", schemas.PAYMENTS), out, f"{tmp_path}/c3", accounts, risk,
+                               available_now=True).awaitTermination()
+    rows = {(r["payment_id"], r["received_at"].day): r for r in spark.read.parquet(f"{out}/provisional").collect()}
+    assert len(rows) == 6 and all(r["provisional"] for r in rows.values())
+    assert rows["E1", 10]["src_opening_date"] is None and rows["E1", 10]["src_risk_flag"] == 0
+    assert rows["E1", 14]["src_opening_date"] == dt.datetime(2020, 1, 1) and rows["E1", 14]["src_risk_flag"] == 2
