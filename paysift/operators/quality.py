@@ -129,6 +129,21 @@ def layer_validation(payments: DataFrame, snapshots: DataFrame, risk_rows: DataF
     return out
 
 
+def silver_rules(accounts: DataFrame, risk: DataFrame, labels: DataFrame) -> DataFrame:
+    """The silver tables have one row per key, and levels from 0 to 2."""
+    def keys(table: DataFrame, key: str) -> DataFrame:
+        groups = table.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+        return groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n"),
+                          F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).alias("repeated"))
+
+    level_bad = F.coalesce(~F.col("risk_flag").between(0, 2), F.lit(True))
+    levels = risk.agg(F.count(F.lit(1)).alias("n"), F.count_if(level_bad).alias("bad"))
+    return (_rules(keys(accounts, "account_id"), [("silver", "account_key_repeated", "n", "repeated")])
+            .unionByName(_rules(keys(risk, "account_id"), [("silver", "risk_key_repeated", "n", "repeated")]))
+            .unionByName(_rules(levels, [("silver", "risk_level_out_of_range", "n", "bad")]))
+            .unionByName(_rules(keys(labels, "payment_id"), [("silver", "label_key_repeated", "n", "repeated")])))
+
+
 def gold_rules(payments: DataFrame, unified: DataFrame) -> DataFrame:
     """gold_row_count (unified rows equal payment rows) and gold_flag_null."""
     n = F.count(F.lit(1))

@@ -52,6 +52,14 @@ def gold_rows(feeds: Feeds) -> DataFrame:
             .withColumn("payment_date", F.to_date("timestamp")))
 
 
+def require_rules(rules: DataFrame, path: str) -> None:
+    """Write the outcome of ``rules`` to ``path`` and raise if any row failed."""
+    rules.write.mode("overwrite").parquet(path)
+    failed = rules.sparkSession.read.parquet(path).where(F.col("failed") > 0).collect()
+    if failed:
+        raise LayerCheckFailed("layer rules failed: " + ", ".join(f"{r['rule']}={r['failed']}" for r in failed))
+
+
 def build_layers(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Write bronze, silver and gold under ``output``; returns gold."""
     checkpoint_dir(spark)
@@ -76,14 +84,11 @@ def build_layers(spark: SparkSession, root: str, output: str) -> DataFrame:
     accounts = spark.read.parquet(f"{output}/silver/accounts")
     risk = spark.read.parquet(f"{output}/silver/risk")
     labels = spark.read.parquet(f"{output}/silver/labels")
+    require_rules(quality.silver_rules(accounts, risk, labels), f"{output}/validation/silver")
 
     gold = (enrich.unify(bronze.payments, accounts, risk, labels)
             .withColumn("payment_date", F.to_date("timestamp"))).checkpoint()
-    rules = quality.gold_rules(bronze.payments, gold)
-    rules.write.mode("overwrite").parquet(f"{output}/validation/gold")
-    failed = spark.read.parquet(f"{output}/validation/gold").where(F.col("failed") > 0).collect()
-    if failed:
-        raise LayerCheckFailed("gold rules failed: " + ", ".join(f"{r['rule']}={r['failed']}" for r in failed))
+    require_rules(quality.gold_rules(bronze.payments, gold), f"{output}/validation/gold")
     write_by_date(gold, f"{output}/gold")
     return spark.read.parquet(f"{output}/gold").select(*GOLD_COLUMNS)
 

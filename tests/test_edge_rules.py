@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators import enrich, reduce
+from paysift.operators import enrich, quality, reduce
 from paysift.plans.core import build_unified
 from paysift.sources.tables import Feeds
 from tests import edge_data as ed
@@ -60,3 +60,12 @@ def test_refuses_to_run_without_all_feeds(spark, tmp_path):
     ed.payments(spark).write.parquet(str(tmp_path / "payments.parquet"))
     with pytest.raises(ValueError, match="account_snapshots"):
         read_feeds(spark, str(tmp_path))
+
+
+def test_silver_rules_count_repeated_keys_and_unknown_levels(spark):
+    accounts = spark.createDataFrame([("A",), ("A",), (None,)], "account_id string")
+    risk = spark.createDataFrame([("A", 2), ("B", 3), ("C", None)], "account_id string, risk_flag int")
+    labels = spark.createDataFrame([], "payment_id string")
+    found = {r["rule"]: (r["checked"], r["failed"]) for r in quality.silver_rules(accounts, risk, labels).collect()}
+    assert found == {"account_key_repeated": (3, 2), "risk_key_repeated": (3, 0), "risk_level_out_of_range": (3, 2),
+                     "label_key_repeated": (0, 0)}
