@@ -13,7 +13,7 @@ from paysift.operators import metrics, reduce
 from paysift.operators.enrich import UNIFIED_COLUMNS
 from paysift.operators.timewindows import max_rows_within
 from paysift.plans import sqlparts as sp
-from paysift.plans.core import build_unified, unified_frame
+from paysift.plans.core import build_unified, enrich_labels, unified_frame
 from paysift.session import new_run_dir
 from paysift.sources.tables import read_feeds, read_table
 
@@ -203,7 +203,7 @@ FROM b GROUP BY 1"""
 
 def label_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Days from payment to the report that labels it, with the cumulative share of cases."""
-    return metrics.label_lag_distribution(unified_frame(spark, root))
+    return metrics.label_lag_distribution(enrich_labels(spark, root))
 
 
 LABEL_LAG_DISTRIBUTION_SQL = f"""
@@ -216,7 +216,7 @@ SELECT lag_days, cases, sum(cases) OVER (ORDER BY lag_days) / sum(cases) OVER ()
 
 def top_fraud_destinations(spark: SparkSession, root: str) -> DataFrame:
     """The 20 receiving accounts with the most reported-fraud payments, a first list for mule review."""
-    return metrics.top_fraud_destinations(unified_frame(spark, root))
+    return metrics.top_fraud_destinations(enrich_labels(spark, root))
 
 
 TOP_FRAUD_DESTINATIONS_SQL = f"""
@@ -281,7 +281,7 @@ FROM payments WHERE "timestamp" IS NOT NULL GROUP BY 1"""
 
 def fraud_cases_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Reported fraud per payment month and fraud type: cases and amounts."""
-    return metrics.fraud_cases_by_month(unified_frame(spark, root))
+    return metrics.fraud_cases_by_month(enrich_labels(spark, root))
 
 
 FRAUD_CASES_BY_MONTH_SQL = f"""
@@ -317,12 +317,12 @@ def daily_distinct_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_quantiles_by_fraud(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile amounts of fraud and non-fraud payments."""
-    return metrics.amount_quantiles_by_fraud(unified_frame(spark, root))
+    return metrics.amount_quantiles_by_fraud(enrich_labels(spark, root))
 
 
 def label_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile label lag per fraud type, to size the maturity window."""
-    return metrics.label_lag_quantiles(unified_frame(spark, root))
+    return metrics.label_lag_quantiles(enrich_labels(spark, root))
 
 
 def mule_network_components(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +331,7 @@ def mule_network_components(spark: SparkSession, root: str) -> DataFrame:
     from paysift.operators.graph import connected_components
     from paysift.session import checkpoint_dir
     checkpoint_dir(spark)
-    unified = unified_frame(spark, root)
+    unified = enrich_labels(spark, root)
     edges = unified.where(F.col("fraud_flag") & (F.col("fraud_type") == "money_mule"))
     return (connected_components(edges, "src_account_id", "dest_account_id")
             .select(F.col("vertex").alias("account_id"), "component", "component_size"))

@@ -37,3 +37,10 @@ def test_plan_has_no_pairwise_or_python_operators(spark, data_dir, name):
     for banned in BANNED:
         assert banned not in plan, (name, banned)
 
+
+
+def test_reports_on_labels_join_only_labels(spark, data_dir):
+    from paysift.plans import reports
+    for job in (reports.label_lag_distribution, reports.fraud_cases_by_month, reports.label_lag_quantiles):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 1
