@@ -1,10 +1,11 @@
 """Benchmark items in training texts, also with other numbers and names.
 
 Texts and items are brought to templates: numbers, units and names become
-typed placeholders.  Windows of five template words are joined by hash.  Where
-an item and a text meet, the placeholders' values must map consistently (the
-item's 5 is always the text's 7), so that a question asked anew with other
-values is found and a chance likeness is not.
+typed placeholders.  Windows of five words are joined by hash, as they are
+written and as templates.  A placeholder's value is bound to its place in the
+item: where an item has the same number twice, a text may change one of them
+or both, to any values.  What tells an item from a chance likeness are the
+plain words that every window must have, and the share of windows found.
 """
 
 from __future__ import annotations
@@ -37,16 +38,18 @@ def template(text) -> F.Column:
 
 
 def _windows(df: DataFrame, text: str, size: int, least_words: int, *keep: str) -> DataFrame:
-    """Hashes of all windows of template words that have ``least_words`` words
-    besides placeholders, with their places and both forms of their words."""
+    """Hashes of all windows that have ``least_words`` words besides
+    placeholders, as written and as templates, with their places."""
     split = (df.select(*keep, plain(F.col(text)).alias("_text"))
              .select(*keep, F.split(F.lower("_text"), BETWEEN_WORDS).alias("_said"),
                      F.split(F.lower(template(F.col("_text"))), BETWEEN_WORDS).alias("_words")))
     places = F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size))
     words = [F.get("_words", F.col("at") + k) for k in range(size)]
+    said = [F.get("_said", F.col("at") + k) for k in range(size)]
     literal = sum(((w > "9") & (w != "")).cast("int") for w in words)
+    hashes = F.array_distinct(F.array(F.xxhash64(*said), F.xxhash64(*words)))
     return (split.select("*", F.explode(places).alias("at")).where(literal >= least_words)
-            .withColumn("window", F.xxhash64(*words)))
+            .select(*keep, "at", F.explode(hashes).alias("window")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -55,28 +58,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """One row per document and benchmark item it holds: key, ``text_hash``,
     ``item`` and ``share``, the part of the item's windows found in the text.
 
-    Windows count if the values of their placeholders are consistent along the
-    passage.  Items are found from a share of ``least_share`` up.  Null and
+    Items are found from a share of ``least_share`` up.  Null and
     empty texts and items, and items of fewer than ``size`` words, match
     nothing; repeated rows give the same match once."""
     scratch = Scratch(docs.sparkSession, "decontamination")
-    slots = F.arrays_zip(F.slice("_words", F.col("at") + 1, size).alias("kind"), F.slice("_said", F.col("at") + 1, size).alias("value"))
     items = _windows(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("_t")), "_t", size, least_words, "item")
-    items = scratch.save(items.select("item", "window", F.col("at").alias("item_at"), slots.alias("item_slots")), "items")
+    items = scratch.save(items.withColumnRenamed("at", "item_at"), "items")
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
 
     bodies = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_t"))
     here = _windows(bodies, "_t", size, least_words, "_key", "text_hash")
-    here = only_buckets_of(here, "window", items, "window").select("_key", "text_hash", "window", "at", slots.alias("slots"))
-    bound = F.expr(f"""filter(transform(sequence(0, {size - 1}), i -> struct(item_slots[i].kind as kind,
-                   item_slots[i].value as value, slots[i].value as here)), s -> s.kind < ':')""")
-    by_passage = (here.join(items, "window").withColumn("bound", bound)
-                  .groupBy("_key", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-                  .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("bound"))).alias("bound")))
-    consistent = F.expr("size(array_distinct(transform(bound, s -> struct(s.kind, s.value)))) = size(bound)")
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("found"))))
-    return (by_passage.where(consistent).groupBy("_key", "text_hash", "item").agg(share.alias("_found"))
-            .join(sizes, "item").withColumn("share", F.col("_found") / F.col("windows")).where(F.col("share") >= least_share)
+    here = only_buckets_of(here, "window", items, "window").select("_key", "text_hash", "window")
+    found = here.join(items, "window").groupBy("_key", "text_hash", "item").agg(F.size(F.collect_set("item_at")).alias("_found"))
+    return (found.join(sizes, "item").withColumn("share", F.col("_found") / F.col("windows")).where(F.col("share") >= least_share)
             .select(F.col("_key").alias(key), "text_hash", "item", "share"))
 
 
