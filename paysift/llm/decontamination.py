@@ -21,6 +21,11 @@ NUMBER, UNIT, NAME = "0", "2", "1"
 UNITS = ("mm cm m km kg g mg lb lbs oz ml l ms s sec min h hr hrs hour hours minute minutes second seconds day days "
          "week weeks month months year years mile miles foot feet inch inches meter meters metre metres gram grams "
          "liter liters litre litres dollar dollars cent cents euro euros percent degree degrees").split()
+#: Words that open a question.  They are never names: "Who is the king of Spain?" isn't asked by "Juan is the king of Spain."
+QUESTION_WORDS = ("Who Whose Whom What When Where Which Why How Wer Wessen Wem Wen Was Wann Wo Wohin Woher Welche Welcher Welches "
+                  "Warum Wie Qui Que Quoi Quand Où Quel Quelle Quels Quelles Pourquoi Comment Combien Quién Quiénes Qué Cuándo "
+                  "Dónde Cuál Cuáles Cómo Cuánto Cuánta Cuántos Cuántas").split()
+CAPITALISED = rf"(?!(?:{'|'.join(QUESTION_WORDS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -34,21 +39,30 @@ def template(text) -> F.Column:
     as placeholders.  Every word stays one word."""
     text = F.regexp_replace(text, r"\p{N}+", NUMBER)
     text = F.regexp_replace(text, rf"{NUMBER}( ?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
-    return F.regexp_replace(text, r" (?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", f" {NAME}")
+    return F.regexp_replace(text, rf" (?<=[\p{{L}}\p{{N}},;] ){CAPITALISED}", f" {NAME}")
+
+
+def with_openers(text) -> F.Column:
+    """A template with the capitalised words that open a sentence as names, too."""
+    return F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}]){CAPITALISED}", NAME)
 
 
 def _windows(df: DataFrame, text: str, size: int, least_words: int, *keep: str) -> DataFrame:
     """Hashes of all windows that have ``least_words`` words besides
-    placeholders, as written and as templates, with their places."""
-    split = (df.select(*keep, plain(F.col(text)).alias("_text"))
-             .select(*keep, F.split(F.lower("_text"), BETWEEN_WORDS).alias("_said"),
-                     F.split(F.lower(template(F.col("_text"))), BETWEEN_WORDS).alias("_words")))
+    placeholders, with their places.  A window is read as written and as a
+    template; a capitalised word that opens a sentence may be a name or not, so
+    there are templates for both."""
+    def split(words) -> F.Column:
+        return F.split(F.lower(words), BETWEEN_WORDS)
+
+    read = (df.select(*keep, plain(F.col(text)).alias("_text")).select("*", template(F.col("_text")).alias("_template"))
+            .select(*keep, split("_text").alias("_said"), split("_template").alias("_within"),
+                    split(with_openers(F.col("_template"))).alias("_words")))
     places = F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size))
-    words = [F.get("_words", F.col("at") + k) for k in range(size)]
-    said = [F.get("_said", F.col("at") + k) for k in range(size)]
+    said, within, words = ([F.get(form, F.col("at") + k) for k in range(size)] for form in ("_said", "_within", "_words"))
     literal = sum(((w > "9") & (w != "")).cast("int") for w in words)
-    hashes = F.array_distinct(F.array(F.xxhash64(*said), F.xxhash64(*words)))
-    return (split.select("*", F.explode(places).alias("at")).where(literal >= least_words)
+    hashes = F.array_distinct(F.array(F.xxhash64(*said), F.xxhash64(*within), F.xxhash64(*words)))
+    return (read.select("*", F.explode(places).alias("at")).where(literal >= least_words)
             .select(*keep, "at", F.explode(hashes).alias("window")))
 
 
