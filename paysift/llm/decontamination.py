@@ -6,6 +6,7 @@ written and as templates.  A placeholder's value is bound to its place in the
 item: where an item has the same number twice, a text may change one of them
 or both, to any values.  What tells an item from a chance likeness are the
 plain words that every window must have, and the share of windows found.
+Short items have few such windows or none, and are compared as a whole.
 """
 
 from __future__ import annotations
@@ -27,11 +28,15 @@ QUESTION_WORDS = ("Who Whose Whom What When Where Which Why How Wer Wessen Wem W
                   "Dónde Cuál Cuáles Cómo Cuánto Cuánta Cuántos Cuántas").split()
 CAPITALISED = rf"(?!(?:{'|'.join(QUESTION_WORDS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def plain(text) -> F.Column:
-    """Text with the marks inside numbers removed: 1,000 and 3.5 are one word."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N})[.,](?=\p{N})", "")
+    """Text with the marks inside numbers removed (1,000 and 3.5 are one word)
+    and spaces around letters that are words."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{N})[.,](?=\p{N})", "")
+    return F.regexp_replace(text, UNSPACED, " $1 ")
 
 
 def template(text) -> F.Column:
@@ -47,23 +52,42 @@ def with_openers(text) -> F.Column:
     return F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}]){CAPITALISED}", NAME)
 
 
-def _windows(df: DataFrame, text: str, size: int, least_words: int, *keep: str) -> DataFrame:
-    """Hashes of all windows that have ``least_words`` words besides
-    placeholders, with their places.  A window is read as written and as a
-    template; a capitalised word that opens a sentence may be a name or not, so
-    there are templates for both."""
+def _read(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The words of a text as written (``_said``) and as a template.  A
+    capitalised word that opens a sentence may be a name or not: it is one in
+    ``_words`` and none in ``_within``."""
     def split(words) -> F.Column:
-        return F.split(F.lower(words), BETWEEN_WORDS)
+        return F.array_remove(F.split(F.lower(words), BETWEEN_WORDS), "")
 
-    read = (df.select(*keep, plain(F.col(text)).alias("_text")).select("*", template(F.col("_text")).alias("_template"))
+    return (df.select(*keep, plain(F.col(text)).alias("_text")).select("*", template(F.col("_text")).alias("_template"))
             .select(*keep, split("_text").alias("_said"), split("_template").alias("_within"),
                     split(with_openers(F.col("_template"))).alias("_words")))
-    places = F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size))
-    said, within, words = ([F.get(form, F.col("at") + k) for k in range(size)] for form in ("_said", "_within", "_words"))
-    literal = sum(((w > "9") & (w != "")).cast("int") for w in words)
-    hashes = F.array_distinct(F.array(F.xxhash64(*said), F.xxhash64(*within), F.xxhash64(*words)))
-    return (read.select("*", F.explode(places).alias("at")).where(literal >= least_words)
-            .select(*keep, "at", F.explode(hashes).alias("window")))
+
+
+def _hashes(at: str, *sizes: int) -> F.Column:
+    """Hashes of the windows of ``sizes`` words at a place, in every reading.
+    Words past the end don't count, so there it is the hash of a shorter window."""
+    return F.array_distinct(F.array(*[F.xxhash64(F.slice(form, F.col(at) + 1, size)) for size in sizes
+                                      for form in ("_said", "_within", "_words")]))
+
+
+def _item_windows(items: DataFrame, size: int, least_words: int, least_share: float) -> DataFrame:
+    """Windows of each item that have ``least_words`` words besides
+    placeholders, and their number.  Items with so few that none may be missed
+    have one window, with all their words in ``whole``; ``kinds`` is their
+    template, or null if it has too few plain words to tell the item."""
+    def telling(words) -> F.Column:
+        return F.size(F.filter(words, lambda w: w > "9")) >= least_words
+
+    read = _read(items, "_t", "item").where(F.size("_said") > 0)
+    places = F.filter(F.sequence(F.lit(0), F.size("_words") - 1),
+                      lambda at: (at + size <= F.size("_words")) & telling(F.slice("_words", at + 1, size)))
+    short = F.size("_places") - 1 < least_share * F.size("_places")
+    return (read.withColumn("_places", places)
+            .select("*", F.when(short, F.col("_said")).alias("whole"), F.when(short & telling("_words"), F.col("_words")).alias("kinds"),
+                    F.when(short, 1).otherwise(F.size("_places")).alias("windows"),
+                    F.explode(F.when(short, F.array(F.lit(0))).otherwise(F.col("_places"))).alias("item_at"))
+            .select("item", "whole", "kinds", "windows", "item_at", F.explode(_hashes("item_at", size)).alias("window")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -72,19 +96,28 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """One row per document and benchmark item it holds: key, ``text_hash``,
     ``item`` and ``share``, the part of the item's windows found in the text.
 
-    Items are found from a share of ``least_share`` up.  Null and
-    empty texts and items, and items of fewer than ``size`` words, match
-    nothing; repeated rows give the same match once."""
+    Items are found from a share of ``least_share`` up, short ones only as a
+    whole; with fewer than ``least_words`` words besides placeholders, they are
+    found only as written.  Texts and items without a word match nothing;
+    repeated rows give the same match once."""
     scratch = Scratch(docs.sparkSession, "decontamination")
-    items = _windows(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("_t")), "_t", size, least_words, "item")
-    items = scratch.save(items.withColumnRenamed("at", "item_at"), "items")
-    sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
+    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("_t"))
+    items = scratch.save(_item_windows(items, size, least_words, least_share), "items")
+    short = items.where("whole is not null").agg(F.max(F.size("whole")).alias("longest"),
+                                                 F.collect_set(F.least(F.size("whole"), F.lit(size))).alias("sizes")).first()
+    sizes = sorted({size, *short["sizes"]})
 
     bodies = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_t"))
-    here = _windows(bodies, "_t", size, least_words, "_key", "text_hash")
-    here = only_buckets_of(here, "window", items, "window").select("_key", "text_hash", "window")
-    found = here.join(items, "window").groupBy("_key", "text_hash", "item").agg(F.size(F.collect_set("item_at")).alias("_found"))
-    return (found.join(sizes, "item").withColumn("share", F.col("_found") / F.col("windows")).where(F.col("share") >= least_share)
+    places = F.when(F.size("_said") >= sizes[0], F.sequence(F.lit(0), F.size("_said") - sizes[0]))
+    here = (_read(bodies, "_t", "_key", "text_hash").select("*", F.explode(places).alias("at"))
+            .select("*", F.explode(_hashes("at", *sizes)).alias("window")))
+    following = [F.slice(form, F.col("at") + 1, short["longest"]).alias(form) for form in ("_said", "_words") if short["longest"]]
+    found = only_buckets_of(here, "window", items, "window").select("_key", "text_hash", "window", *following).join(items, "window")
+    if following:
+        found = found.where("""whole is null or forall(sequence(0, size(whole) - 1), i ->
+                               get(_said, i) = whole[i] or get(_words, i) = kinds[i])""")
+    share = F.size(F.collect_set("item_at")) / F.max("windows")
+    return (found.groupBy("_key", "text_hash", "item").agg(share.alias("share")).where(F.col("share") >= least_share)
             .select(F.col("_key").alias(key), "text_hash", "item", "share"))
 
 
@@ -93,7 +126,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     item), ``n_items`` and ``top_share``.  ``options``: see benchmark_matches."""
     scratch = Scratch(docs.sparkSession, "decontaminate")
     found = benchmark_matches(docs, benchmark, key, text, **options).groupBy(F.col(key).alias("_key"), "text_hash").agg(
-        F.count_distinct("item").alias("n_items"), F.max("share").alias("top_share"))
+        F.count(F.lit(1)).alias("n_items"), F.max("share").alias("top_share"))
     found = scratch.save(found, "found")
     rows = docs.select(key, F.xxhash64(text).alias("_hash"))
     return (rows.join(found, (F.col("_hash") == F.col("text_hash")) & F.col(key).eqNullSafe(F.col("_key")), "left")
