@@ -22,6 +22,10 @@ from paysift.llm.words import LOWER, raw, slices
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
+#: Texts with fewer subwords say too little to be rejected.
+LEAST_SUBWORDS = 100
+#: Part of the rightly labelled calibration texts that may be less confident than what rejection starts from.
+LOW_QUANTILE = 0.01
 
 #: Bytes that separate subwords: ASCII characters other than letters become one symbol.
 _FOLD = LOWER.copy()
@@ -89,11 +93,11 @@ def _features(docs: DataFrame, text: str, lang: str) -> DataFrame:
                 at, n = np.unique(codes[:, :inside.shape[1]][inside], return_counts=True)
                 if len(at):
                     yield pa.record_batch([batch.column(0).slice(i, 1), pa.array([at.astype(np.uint16).tobytes()]),
-                                           pa.array([(n / n.max()).astype(np.float16).tobytes()]), batch.column(2).slice(i, 1)],
-                                          ["lang", "at", "share", "draw"])
+                                           pa.array([(n / n.max()).astype(np.float16).tobytes()]), batch.column(2).slice(i, 1),
+                                           pa.array([int(n.sum())])], ["lang", "at", "share", "draw", "subwords"])
 
     return (docs.select(F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text"), "draw")
-            .mapInArrow(bag, "lang string, at binary, share binary, draw long"))
+            .mapInArrow(bag, "lang string, at binary, share binary, draw long, subwords long"))
 
 
 def _fit(sample: pa.Table, languages: list[str], dims: int, epochs: int, rate: float, seed: int) -> LanguageModel:
@@ -127,8 +131,9 @@ def _fit(sample: pa.Table, languages: list[str], dims: int, epochs: int, rate: f
     loss = {s: -np.log(np.maximum(softmax(s * logits)[np.arange(len(held)), y[held]], 1e-9)).mean()
             for s in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
     scale = min(loss, key=loss.get)
-    least = softmax(scale * logits).max(axis=1).min()
-    return LanguageModel(languages, scores, bias, scale, float(min(least, 1.0) * 0.9))
+    telling = (sample["subwords"].to_numpy()[held] >= LEAST_SUBWORDS) & (logits.argmax(axis=1) == y[held])
+    sure = softmax(scale * logits[telling]).max(axis=1) if telling.any() else np.zeros(1)
+    return LanguageModel(languages, scores, bias, scale, float(np.quantile(sure, LOW_QUANTILE) * 0.9))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 1000,
@@ -169,13 +174,14 @@ def _untrained() -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
-             least_subwords: int = 100) -> DataFrame:
+             least_subwords: int = LEAST_SUBWORDS) -> DataFrame:
     """One row per document: key, ``lang_pred``, ``score`` (its probability)
     and ``rejected``.
 
     Null texts and texts without a letter are ``und`` with score 0 and are
     rejected.  Others get the likeliest language.  They are rejected if it is
-    less likely, by a tenth, than for any text seen in calibration; texts with
+    less likely, by a tenth, than for 99 % of the calibration texts of
+    LEAST_SUBWORDS and more whose language was found; texts with
     fewer than ``least_subwords`` say too little for that and are never
     rejected.  Only the text is looked at."""
     names = np.array(model.languages, dtype=object)
