@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.llm import (decontamination, exactdedup, hmm, language, mixing, neardedup, secrets, sharding, tokencounts,
-                         urlfilter)
+from paysift.llm import (clustering, decontamination, exactdedup, hmm, importance, language, mixing, neardedup, pagetext,
+                         samplepages, secrets, sharding, tokencounts, urlfilter)
 
 #: Longest text, in tokens, that fits a model's context.
 CONTEXT_TOKENS = 2048
@@ -100,3 +100,27 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page may be used, judged by its url."""
     return urlfilter.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def vector_clusters(spark: SparkSession, root: str, k: int = 8, dims: int = 64) -> DataFrame:
+    """The cluster of every whole vector, with how far apart clusters are spread."""
+    members, clusters = clustering.centroid_clusters(table(spark, root, "embeddings"), k, dims)
+    inertia = F.sum(F.col("inertia")).over(Window.partitionBy(F.lit(0)))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), inertia.alias("inertia"),
+                               digest.alias("centroid_sha256"))
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia",
+                                                                 "inertia", "centroid_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of the documents that is most like the benchmark, by weighted chance."""
+    return importance.importance_sample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, root, "pages")
+    model = pagetext.train(samplepages.labelled_pages(spark))
+    found = pagetext.extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), model, key="page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
