@@ -31,6 +31,20 @@ def strict_timestamp(text: Column | str, fraction: bool = False) -> Column:
     return F.when(t.rlike(pattern), t.try_cast("timestamp_ntz"))
 
 
+def delivered_time(text: Column | str, layout: str | None = None) -> Column:
+    """A zone-less time with up to six fractional digits; null for anything else.
+
+    Without ``layout``, both ISO forms are read: a space or a T between date and
+    time.  Another layout is a Spark datetime pattern such as
+    ``dd/MM/yyyy HH:mm:ss``; it is read as if in UTC and turned into a zone-less
+    time by counting microseconds, so no session time zone shifts it."""
+    t = _col(text)
+    if layout is None:
+        return strict_timestamp(F.when(F.substring(t, 11, 1) == "T", F.overlay(t, F.lit(" "), F.lit(11))).otherwise(t), True)
+    micros = F.unix_micros(F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit(f"{layout} XXX")))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def strict_date(text: Column | str) -> Column:
     """yyyy-MM-dd read as midnight TIMESTAMP_NTZ; null for anything else."""
     t = _col(text)
