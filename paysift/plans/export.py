@@ -4,9 +4,9 @@ Format: a header of the 13 column names, then one record per row; fields
 comma separated and quoted with '"' (quotes doubled) when they hold a
 comma, a quote, a line break or outer spaces; nulls are empty fields and
 empty text is written as "" so that it reads back as text; ``fraud_flag``
-is True/False; the three date columns are yyyy-MM-dd; ``timestamp`` is
-yyyy-MM-dd HH:mm:ss with fractional seconds only when non-zero; amounts are
-written in a form that reads back to the same double.
+is True/False; ``timestamp`` is yyyy-MM-dd HH:mm:ss with fractional seconds only
+when non-zero; the three date columns are yyyy-MM-dd at midnight and like
+``timestamp`` at any other time, so that none is lost; amounts are written in a form that reads back to the same double.
 
 Records are formatted with built-in expressions and written with the text
 writer.  The header is its own single-row input placed first in a union, so
@@ -30,7 +30,7 @@ def _text(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     kind = dict(df.dtypes)[name]
     if name in DATE_COLUMNS:
-        return F.date_format(c, "yyyy-MM-dd")
+        return F.when(c == c.cast("date").cast("timestamp_ntz"), F.date_format(c, "yyyy-MM-dd")).otherwise(c.cast("string"))
     if kind == "boolean":
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
     return c.cast("string")

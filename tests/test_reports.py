@@ -4,6 +4,7 @@ the CSV export round trip and the plan shape of the unified table."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators import metrics
 from paysift.plans import core, export, reports, timeaware
+from paysift.sources.csvfiles import read_csv_files
 from paysift.sources.tables import read_table
 
 
@@ -84,13 +86,13 @@ def test_export_reads_back_to_the_unified_rows(spark, data_dir, tmp_path):
             v = row[c]
             if v is None:
                 out.append("")
-            elif c in export.DATE_COLUMNS:
+            elif c in export.DATE_COLUMNS and v.time() == dt.time():
                 out.append(v.strftime("%Y-%m-%d"))
             elif isinstance(v, bool):
                 out.append("True" if v else "False")
             elif c == "amount":
                 out.append(v)
-            elif c == "timestamp":
+            elif c == "timestamp" or c in export.DATE_COLUMNS:
                 s = v.strftime("%Y-%m-%d %H:%M:%S")
                 out.append(s + (f".{v.microsecond:06d}".rstrip("0") if v.microsecond else ""))
             else:
@@ -113,6 +115,18 @@ def test_unified_plan_shape(spark, data_dir):
     assert scan and all("received_at" not in line for line in scan)
 
 
+def test_export_reads_back_exactly(spark, data_dir, tmp_path):
+    """All 13 columns, read as any delivered file, equal the exported table."""
+    root = os.path.join(data_dir, "odd") if os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "sf0.001")
+    export.unified_csv_export(spark, root, output=str(tmp_path / "export"))
+    parts = sorted((tmp_path / "export").glob("part-*"))
+    (tmp_path / "one.csv").write_bytes(b"".join(p.read_bytes() for p in parts))
+    text = read_csv_files(spark, [str(tmp_path / "one.csv")], null_tokens=(), multi_line=True)
+    unified = core.unified_frame(spark, root)
+    back = text.select(*[F.col(c).cast(unified.schema[c].dataType).alias(c) for c in export.UNIFIED_COLUMNS])
+    assert back.exceptAll(unified).isEmpty() and unified.exceptAll(back).isEmpty()
+
+
 def test_ordered_export_reads_in_arrival_order(spark, data_dir, tmp_path):
     from paysift.plans.core import unified_frame
     root = os.path.join(data_dir, "sf0.001")
