@@ -72,3 +72,24 @@ def mix(rows: DataFrame, key: str = "doc_id", source: str = "source", size: str
             .withColumn("taken", (F.col("_epochs") * F.col(size) + part).cast("long"))
             .withColumn("copies", (F.col("_epochs") + F.when(part * 2 > F.col(size), 1).otherwise(0)).cast("int"))
             .drop("_draw", "_source", "_epochs", "before", "total"))
+
+
+def source_cuts(mixed: DataFrame, key: str, source: str = "source", size: str = "size", seed: int = 29,
+                shuffle: str | None = None) -> DataFrame:
+    """One row per source that says how often to take each of its documents:
+    ``epochs`` times, and once more up to ``last``.
+
+    ``mixed`` is the result of ``mix`` with the same arguments.  Within a source it
+    takes documents in the order of (seeded hash, key), so this small table is
+    enough to mix the texts themselves in one scan, without joining them to
+    their rows."""
+    epochs = F.expr("if(source_size = 0, 0, floor(target + 1e-6) div source_size)").cast("int")
+    place = F.struct(F.xxhash64(F.lit(seed), F.col(shuffle or key)).alias("draw"), F.col(key).alias("key"))
+    return mixed.groupBy(source).agg(F.max(epochs).alias("epochs"), F.max(F.when(F.col("copies") > epochs, place)).alias("last"))
+
+
+def copies_by_cut(key: F.Column, shuffle: F.Column, text: F.Column, seed: int = 29) -> F.Column:
+    """Copies to take of a document that is joined to its source's cut."""
+    place = F.struct(F.xxhash64(F.lit(seed), shuffle).alias("draw"), key.alias("key"))
+    again = F.coalesce(place <= F.col("last"), F.lit(False)) & F.coalesce(text.rlike(WORD), F.lit(False))
+    return F.col("epochs") + again.cast("int")

@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             .join(traits.alias("x"), F.expr("p.a = x.unit")).join(traits.alias("y"), F.expr("p.b = y.unit"))
             .where(alike("x", "y")).select("a", "b", "tables"))
     closest = F.slice(F.sort_array(F.collect_list(F.struct("tables", "b")), asc=False), 1, 3)
-    pairs = scratch.save(near.groupBy("a").agg(closest.alias("closest")).select("a", F.explode("closest.b").alias("b")), "pairs")
+    pairs = scratch.save(near.groupBy("a").agg(closest.alias("closest"))
+                         .select("a", F.posexplode("closest.b").alias("place", "b")), "pairs")
     one_text = bodies.select("unit", "body")
 
     def texts_of(wanted: DataFrame, name: str) -> DataFrame:
@@ -187,7 +188,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         scratch.drop(f"texts-{name}")
         return links
 
-    links = confirmed(pairs, "first")
+    # Most texts are linked to their closest partner; only the others' texts are sent to more.
+    links = confirmed(pairs.where("place = 0").select("a", "b"), "closest")
+    left = pairs.where("place > 0").join(links.select("a").distinct(), "a", "left_anti").select("a", "b")
+    links = links.unionByName(confirmed(scratch.save(left, "left"), "others"))
     merged = scratch.save(connected_components(links, "a", "b").select(F.col("vertex").alias("unit"), "component"), "merged")
 
     def across(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:

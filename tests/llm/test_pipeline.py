@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from paysift.llm import mixing
 
 DOCS = "doc_id long, text string, lang string, source string, row string"
 ITEM = "A red kite flew over the old stone bridge while seven children counted slow boats below"
@@ -70,3 +71,18 @@ def test_rows_kept_do_not_depend_on_file_names(spark, folder, tmp_path):
     for stage in (corpus_pipeline.one_of_near_copies, corpus_pipeline.mixed_sources):
         first, second = stage(spark, docs, folder), stage(spark, renamed, folder)
         assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+
+
+def test_mix_takes_the_copies_that_the_operator_counts(spark, folder, tmp_path):
+    """Uneven sources: one is repeated, one is cut short, one has no words."""
+    rows = [(n, prose(n), "en", source, "x") for n in range(60) for source in ("a" if n < 40 else "b",)]
+    rows += [(70, " ", "en", "a", "x"), (71, None, "en", "c", "x"), (None, prose(70), "en", None, "x"), (5, prose(5), "en", "a", "x")]
+    spark.createDataFrame(rows, DOCS).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read(spark, str(tmp_path))
+    sized = docs.select("doc_id", "source", "text", mixing.word_count("text").alias("size"))
+    counted = {}
+    for r in mixing.mix(sized).collect():
+        counted[r.source] = counted.get(r.source, 0) + r.copies
+    taken = corpus_pipeline.mixed_sources(spark, docs.withColumnRenamed("row", "copies"), folder)
+    assert {r["source"]: r["count"] for r in taken.groupBy("source").count().collect()} == {s: n for s, n in counted.items() if n}
+    assert max(r["count"] for r in taken.where("source = 'b'").groupBy("doc_id").count().collect()) > 1
