@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import decontamination, language, mixing, neardedup, sharding
+from paysift.llm.joins import without
 from paysift.llm.queries import table
 from paysift.llm.scratch import Scratch, placed
 
@@ -25,11 +26,11 @@ N_SHARDS = 16
 
 def _only_kept(docs: DataFrame, job: str, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Rows of ``docs`` without those that ``judge`` doesn't keep.  Usually few
-    go, so their numbers are joined, not those of the rows that stay."""
+    go, so the texts of most rows that stay are never shuffled."""
     scratch = Scratch(docs.sparkSession, job)
     rows, row = placed(docs, "doc_id")
     dropped = scratch.save(judge(rows, row).where("not kept").select(row), "dropped")
-    return rows.join(dropped, row, "left_anti").select(*docs.columns)
+    return without(rows, row, dropped).select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +57,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     scratch = Scratch(spark, "mixed-sources")
     rows, row = placed(docs, "doc_id")
     sized = rows.select(row, "source", "doc_id", mixing.word_count("text").alias("size"))
-    copies = mixing.mix(sized, key=row, shuffle="doc_id").where("copies > 0")
-    copies = copies.select(row, F.sequence(F.lit(1), "copies").alias("_copies"))
-    taken = rows.join(scratch.save(copies, "copies"), row)
-    return taken.select(*docs.columns, F.explode("_copies").alias("_copy")).select(*docs.columns)
+    cuts = mixing.source_cuts(mixing.mix(sized, key=row, shuffle="doc_id"), row, shuffle="doc_id")
+    cuts = scratch.save(cuts.withColumnRenamed("source", "of"), "cuts")
+    copies = mixing.copies_by_cut(F.col("row"), F.col("doc.doc_id"), F.col("doc.text"))
+    whole = rows.select(F.struct(*docs.columns).alias("doc"), F.col(row).alias("row"))
+    taken = whole.join(cuts, F.col("doc.source").eqNullSafe(F.col("of"))).select("doc", copies.alias("copies")).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
