@@ -68,15 +68,18 @@ def snapshot_versions(stream: DataFrame, versions_dir: str, checkpoint: str,
     return _run(writer, available_now, None)
 
 
-def newest_version(spark: SparkSession, versions_dir: str) -> DataFrame | None:
+def newest_version(spark: SparkSession, versions_dir: str, seen: str | None = None) -> DataFrame | None:
     """The newest stored snapshot: account_id, opening_date; None before the
-    first snapshot."""
+    first snapshot.  ``seen`` (date/batch) asks for that date's snapshot as it
+    was after that batch."""
     dates = partition_values(spark, versions_dir, "snapshot_date")
     if not dates:
         return None
     # Partition pruning reads only the newest version's folder.
-    versions = spark.read.parquet(versions_dir)
-    newest = versions.where(F.col("snapshot_date") == F.lit(max(dates)).cast("date"))
+    date, _, batch = (seen or max(dates)).partition("/")
+    newest = spark.read.parquet(versions_dir).where(F.col("snapshot_date") == F.lit(date).cast("date"))
+    if batch:
+        newest = newest.where(F.col("batch_id") <= F.lit(int(batch)))
     return reduce.accounts_keep_last(newest).select("account_id", "opening_date")
 
 
@@ -91,11 +94,14 @@ def risk_state(stream: DataFrame, state_dir: str, checkpoint: str, available_now
     return _run(writer, available_now, None)
 
 
-def read_risk_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Current risk state: the maximum over every written update."""
+def read_risk_state(spark: SparkSession, state_dir: str, last_batch: int | None = None) -> DataFrame | None:
+    """Current risk state: the maximum over every written update, or over those
+    up to ``last_batch``."""
     if not folder_exists(spark, state_dir):
         return None
     updates = spark.read.parquet(state_dir)
+    if last_batch is not None:
+        updates = updates.where(F.col("batch_id") <= F.lit(last_batch))
     return updates.groupBy("account_id").agg(F.max("risk_flag").cast("int").alias("risk_flag"))
 
 

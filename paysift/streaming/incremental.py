@@ -7,17 +7,17 @@ Layout under a job folder ``state``::
     reports_log/batch_id=N/   fraud reports received by trigger N
     account_versions/         one reduced snapshot per snapshot date, in parts by trigger
     risk_state/batch_id=N/    accounts whose running highest level changed in trigger N
+    account_dates/refresh=N/  payment dates of each account, to find what an account change revises
+    account_changes/refresh=N/ rows of each payment date that account changes revised
     unified/                  the unified table, partitioned by payment_date
     _refresh/                 what the last completed refresh had seen
     _checkpoints/<feed>/      one checkpoint per streaming query
 
 ``run_once`` drains what has landed with one ``availableNow`` trigger per
-feed, then refreshes the unified table.  A trigger that brought only
-payments and reports rewrites just the payment dates they touch (dates of
-new payments and of payments named by new reports), so the frequent
-triggers cost in proportion to what arrived.  A risk update or a new
-snapshot revises every earlier payment of the accounts involved, on any
-date, so it rebuilds the table.  Late reports, flags and snapshots
+feed, then rewrites the payment dates of the unified table that the trigger
+revises: those of new payments, of payments named by new reports, and of
+payments by or to accounts whose opening date or risk level changed.  So a
+trigger costs in proportion to what it changes.  Late reports, flags and snapshots
 therefore revise earlier payments with no time limit.  Batch folders are written with overwrite,
 so a replayed trigger rewrites the same files; a failed refresh leaves the
 marker unchanged and is simply repeated by the next one.
@@ -33,10 +33,13 @@ from pyspark.sql import functions as F
 
 from paysift import schemas
 from paysift.operators import enrich, reduce
+from paysift.session import materialize
+from paysift.streaming import accountdates
 from paysift.streaming import feeds as fs
 
 
-_MARKER = "payments BIGINT, reports BIGINT, risk BIGINT, snapshot STRING"
+_MARKER = "payments BIGINT, reports BIGINT, risk BIGINT, snapshot STRING, refresh INT"
+_CHANGES = "payment_date DATE, changed_rows BIGINT, total_rows BIGINT, refresh INT"
 
 
 @dataclass
@@ -75,20 +78,12 @@ class IncrementalConsolidation:
         fs.ensure_dir(self.spark, self.landing(feed))
         return fs.feed_stream(self.spark, self.landing(feed), schemas.FEED_SCHEMAS[feed])
 
-    def drain(self) -> dict[str, int]:
-        """Run each feed's query until what has landed is consumed."""
+    def drain(self, feeds: tuple[str, ...] = tuple(_TABLES)) -> dict[str, int]:
+        """Run the queries of ``feeds`` until what has landed is consumed."""
         before = self._rows_held()
-        queries = {
-            "payments": fs.append_log(self._stream("payments"), self._path("payments_log"),
-                                   self._checkpoint("payments")),
-            "account_snapshots": fs.snapshot_versions(self._stream("account_snapshots"),
-                                                      self._path("account_versions"),
-                                                      self._checkpoint("account_snapshots")),
-            "risk_flags": fs.risk_state(self._stream("risk_flags"), self._path("risk_state"),
-                                        self._checkpoint("risk_flags")),
-            "fraud_reports": fs.append_log(self._stream("fraud_reports"), self._path("reports_log"),
-                                        self._checkpoint("fraud_reports")),
-        }
+        jobs = {"payments": fs.append_log, "account_snapshots": fs.snapshot_versions,
+                "risk_flags": fs.risk_state, "fraud_reports": fs.append_log}
+        queries = {feed: jobs[feed](self._stream(feed), self._path(_TABLES[feed]), self._checkpoint(feed)) for feed in feeds}
         for query in queries.values():
             query.awaitTermination()
         held = self._rows_held()
@@ -112,11 +107,12 @@ class IncrementalConsolidation:
     def reports(self) -> DataFrame:
         return self._batches("reports_log", schemas.FRAUD_REPORTS)
 
-    def accounts(self) -> DataFrame | None:
-        return fs.newest_version(self.spark, self._path("account_versions"))
+    def accounts(self, seen: str | None = None) -> DataFrame | None:
+        """The newest snapshot, or the one that a refresh had ``seen``."""
+        return fs.newest_version(self.spark, self._path("account_versions"), seen)
 
-    def risk(self) -> DataFrame | None:
-        return fs.read_risk_state(self.spark, self._path("risk_state"))
+    def risk(self, last_batch: int | None = None) -> DataFrame | None:
+        return fs.read_risk_state(self.spark, self._path("risk_state"), last_batch)
 
     def labels(self) -> DataFrame | None:
         if not fs.partition_values(self.spark, self._path("reports_log"), "batch_id"):
@@ -136,7 +132,8 @@ class IncrementalConsolidation:
         if not fs.folder_exists(self.spark, self._path("_refresh")):
             return None
         row = self.spark.read.schema(_MARKER).json(self._path("_refresh")).first()
-        return row.asDict() if row else None
+        # A table without an index of account dates is built anew.
+        return row.asDict() if row and row["refresh"] is not None else None
 
     def _seen(self) -> dict:
         """Newest batch of each log, and the newest snapshot with the last
@@ -149,28 +146,39 @@ class IncrementalConsolidation:
         return {"payments": last("payments_log"), "reports": last("reports_log"), "risk": last("risk_state"),
                 "snapshot": newest and f"{newest}/{last(f'account_versions/snapshot_date={newest}')}"}
 
-    def _accounts_changed(self, marker: dict, seen: dict) -> bool:
-        """A risk update or a new snapshot since the last refresh.  Either
-        revises every earlier payment of the accounts it touches, on any
-        date, so the whole table is rebuilt."""
-        return seen["risk"] != marker.get("risk") or seen["snapshot"] != marker.get("snapshot")
+    def _dates_of_changed_accounts(self, payments: DataFrame, marker: dict, seen: dict) -> DataFrame | None:
+        """Payment dates revised by new risk levels and snapshots, also kept as
+        a table with their number of rows; None if neither arrived."""
+        if seen["risk"] == marker["risk"] and seen["snapshot"] == marker["snapshot"]:
+            return None
+        before = (self.accounts(marker["snapshot"]) if marker["snapshot"] else None,
+                  self.risk(marker["risk"]) if marker["risk"] is not None else None)
+        changed = materialize(accountdates.changed_accounts(before, (self.accounts(), self.risk())), "changed_accounts")
+        dates = materialize(accountdates.dates_of(self.spark, self._path("account_dates"), changed, seen["refresh"]), "changed_dates")
+        earlier = payments.where(F.col("batch_id") <= F.lit(marker["payments"]))
+        (accountdates.revised_rows(earlier, changed, dates).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self._path('account_changes')}/refresh={seen['refresh']}"))
+        return dates
+
+    def account_changes(self) -> DataFrame:
+        """What each refresh revised because of changed accounts: ``refresh``,
+        ``payment_date``, its ``changed_rows`` and its ``total_rows``."""
+        if not fs.folder_exists(self.spark, self._path("account_changes")):
+            return self.spark.createDataFrame([], _CHANGES)
+        return self.spark.read.schema(_CHANGES).parquet(self._path("account_changes"))
 
     def _changed_dates(self, payments: DataFrame, marker: dict) -> DataFrame:
         """Payment dates that new payments or new reports can change."""
-        def after(df: DataFrame, key: str) -> DataFrame:
-            seen = marker.get(key)
-            return df if seen is None else df.where(F.col("batch_id") > F.lit(seen))
-
-        new_payments = after(payments, "payments").select(F.to_date("timestamp").alias("payment_date"))
-        report_ids = after(self.reports(), "reports").select(F.col("payment_id").alias("_id")).distinct()
-        named = (payments.join(report_ids, payments["payment_id"].eqNullSafe(report_ids["_id"]), "left_semi")
-                 .select(F.to_date("timestamp").alias("payment_date")))
-        return new_payments.unionByName(named).distinct()
+        report_ids = (self.reports().where(F.col("batch_id") > F.lit(-1 if marker["reports"] is None else marker["reports"]))
+                      .select(F.col("payment_id").alias("_id")).distinct())
+        named = payments.join(report_ids, payments["payment_id"].eqNullSafe(report_ids["_id"]), "left_semi")
+        new = payments.where(F.col("batch_id") > F.lit(marker["payments"]))
+        return new.unionByName(named).select(F.to_date("timestamp").alias("payment_date")).distinct()
 
     def refresh(self) -> bool:
-        """Rewrite the unified table: only the payment dates touched by new
-        payments and reports, or all of it after an account-level change
-        (and on the first refresh); skipped while no payment has arrived."""
+        """Rewrite the payment dates of the unified table that changed since the
+        last refresh (all of them the first time); skipped while no payment has
+        arrived."""
         from paysift.plans.layers import write_by_date
         seen = self._seen()
         if seen["payments"] is None:
@@ -178,21 +186,29 @@ class IncrementalConsolidation:
         payments = self.payments()
         marker = self._marker()
         target = self._path("unified")
-        if marker is None or self._accounts_changed(marker, seen):
+        seen["refresh"] = marker["refresh"] + 1 if marker else 0
+        if marker is None:
+            new = payments
             write_by_date(self.current(payments), target, mode="overwrite", dynamic=False)
         else:
-            dates = self._changed_dates(payments, marker).checkpoint()
+            new = payments.where(F.col("batch_id") > F.lit(marker["payments"]))
+            dates = self._changed_dates(payments, marker)
+            by_account = self._dates_of_changed_accounts(payments, marker, seen)
+            dates = (dates if by_account is None else dates.unionByName(by_account).distinct()).checkpoint()
             if not dates.isEmpty():
                 d = dates.select(F.col("payment_date").alias("_pd"))
                 affected = (payments.withColumn("_pdate", F.to_date("timestamp"))
                             .join(d, F.col("_pdate").eqNullSafe(F.col("_pd")), "left_semi").drop("_pdate"))
                 write_by_date(self.current(affected), target)
+        if marker is None or seen["payments"] != marker["payments"]:
+            accountdates.add_dates(new, self._path("account_dates"), seen["refresh"])
         self.spark.createDataFrame([seen], _MARKER) \
             .write.mode("overwrite").json(self._path("_refresh"))
         return True
 
-    def run_once(self) -> TriggerReport:
-        rows = self.drain()
+    def run_once(self, feeds: tuple[str, ...] = tuple(_TABLES)) -> TriggerReport:
+        """Take in what has landed for ``feeds``, then refresh the unified table."""
+        rows = self.drain(feeds)
         return TriggerReport(rows, self.refresh())
 
     def result(self) -> DataFrame:

@@ -158,3 +158,31 @@ def test_ingest_takes_no_state_from_after_a_payment_arrived(spark, tmp_path):
     assert len(rows) == 6 and all(r["provisional"] for r in rows.values())
     assert rows["E1", 10]["src_opening_date"] is None and rows["E1", 10]["src_risk_flag"] == 0
     assert rows["E1", 14]["src_opening_date"] == dt.datetime(2020, 1, 1) and rows["E1", 14]["src_risk_flag"] == 2
+
+
+def test_a_risk_delivery_rewrites_only_dates_of_its_accounts(spark, tmp_path):
+    job = IncrementalConsolidation(spark, str(tmp_path))
+    parts = {"payments": ed.payments(spark), "account_snapshots": ed.snapshots(spark),
+             "risk_flags": ed.risk(spark, [("A", "0"), ("B", "1")], "risk_feed_batch_20240201.csv")}
+    for feed, df in parts.items():
+        df.write.parquet(job.landing(feed))
+    job.run_once()
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "unified").glob("*/*.parquet")}
+
+    before = files()
+    # B's level doesn't rise, C's does; C takes part in one payment, of 12 January.
+    late = ed.risk(spark, [("B", "0"), ("C", "2")], "risk_feed_batch_20240208.csv")
+    late.write.mode("append").parquet(job.landing("risk_flags"))
+    job.run_once(("risk_flags",))
+    assert {p.parent.name for p, _ in before.items() ^ files().items()} == {"payment_date=2024-01-12"}
+    assert [tuple(r) for r in job.account_changes().collect()] == [(dt.date(2024, 1, 12), 1, 1, 1)]
+    # The next snapshot lacks D, which paid on 14 January.
+    ed.snapshots(spark, ed.ACCOUNTS[:-1], "2024-02-29").write.mode("append").parquet(job.landing("account_snapshots"))
+    before = files()
+    job.run_once(("account_snapshots",))
+    assert {p.parent.name for p, _ in before.items() ^ files().items()} == {"payment_date=2024-01-14"}
+    expected = build_unified(Feeds(parts["payments"], ed.snapshots(spark, ed.ACCOUNTS[:-1], "2024-02-29"),
+                                   parts["risk_flags"].unionByName(late), None))
+    assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
