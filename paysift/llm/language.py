@@ -137,19 +137,20 @@ def _fit(sample: pa.Table, languages: list[str], dims: int, epochs: int, rate: f
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 1000,
-          most_languages: int = 200, dims: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 5) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language, for the
-    ``most_languages`` most frequent ones, drawn by a hash of their keys.  Rows without text or
+          most_documents: int = 50_000, dims: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 5) -> LanguageModel:
+    """Fit on about ``per_language`` documents of each language, drawn by a hash
+    of their keys.  Every language is learned; where there are so many that this
+    makes more than ``most_documents``, each gives fewer.  Rows without text or
     language aren't used; if no text has a letter, the model knows no language.
     Reruns give the same model.
 
-    The sample has at most twice ``per_language`` documents for each language,
-    so one task holds it, and only the model comes back."""
+    So one task holds the sample, and only the model comes back."""
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(most_languages).collect()
+    sizes = labelled.groupBy(lang).count().collect()
     if not sizes:
         return _untrained()
     languages = sorted(r[lang] for r in sizes)
+    per_language = min(per_language, max(1, most_documents // len(languages)))
     shares = F.create_map(*[F.lit(x) for r in sizes for x in (r[lang], min(1.0, per_language / r["count"]))])
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), F.col(key)))
     sample = drawn.where(F.pmod("draw", F.lit(1 << 20)) / (1 << 20) < shares[F.col(lang)])
