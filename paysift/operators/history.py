@@ -115,3 +115,25 @@ def label_revisions(reports: DataFrame) -> DataFrame:
                     F.col("_old.fraud_reported_date").alias("old_fraud_reported_date"),
                     F.col("_new.fraud_type").alias("new_fraud_type"),
                     F.col("_new.fraud_reported_date").alias("new_fraud_reported_date")))
+
+
+def snapshot_coverage_gaps(payments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Accounts with payments before their first snapshot (``before_first``) or
+    while the snapshot in force lacked them (``after_leaving``), with the number
+    and time span of those payments.
+
+    Payments are added up by account and day before they meet the snapshots, so
+    a busy account brings one row a day.  An account's snapshots are few."""
+    dates = snapshots.select(F.array_distinct(F.collect_set("snapshot_date"))).scalar()
+    parties = F.array_compact(F.array_distinct(F.array("src_account_id", "dest_account_id")))
+    daily = (payments.where(F.col("timestamp").isNotNull()).select(F.explode(parties).alias("account_id"), "timestamp")
+             .groupBy("account_id", F.to_date("timestamp").alias("day"))
+             .agg(F.count(F.lit(1)).alias("payments"), F.min("timestamp").alias("first_payment"), F.max("timestamp").alias("last_payment")))
+    held = snapshots.where(F.col("snapshot_date").isNotNull()).groupBy("account_id").agg(
+        F.min("snapshot_date").alias("first_snapshot"), F.max("snapshot_date").alias("last_snapshot"), F.collect_set("snapshot_date").alias("held"))
+    in_force = F.array_max(F.filter("dates", lambda d: d <= F.col("day")))
+    gap = (F.when(F.col("day") < F.col("first_snapshot"), "before_first")
+           .when(~F.array_contains("held", in_force), "after_leaving"))
+    return (daily.join(held, "account_id").withColumn("dates", dates).withColumn("gap", gap).where("gap is not null")
+            .groupBy("account_id", "gap", "first_snapshot", "last_snapshot")
+            .agg(F.sum("payments").alias("payments"), F.min("first_payment").alias("first_payment"), F.max("last_payment").alias("last_payment")))

@@ -184,3 +184,23 @@ SELECT delivery_file, account_id, file_level,
        max(file_level) OVER (PARTITION BY account_id ORDER BY is_batch, file_date, delivery_file
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state_after
 FROM f"""
+
+
+def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that pay or are paid before their first snapshot or after they left the snapshots."""
+    return history.snapshot_coverage_gaps(read_table(spark, root, "payments"), read_table(spark, root, "account_snapshots"))
+
+
+SNAPSHOT_COVERAGE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_date, account_id FROM account_snapshots),
+s AS (SELECT account_id, min(snapshot_date) AS first_snapshot, max(snapshot_date) AS last_snapshot FROM d GROUP BY 1),
+p AS (SELECT src_account_id AS account_id, "timestamp" AS t FROM payments
+      UNION ALL SELECT dest_account_id, "timestamp" FROM payments WHERE dest_account_id IS DISTINCT FROM src_account_id),
+f AS (SELECT p.*, s.first_snapshot, s.last_snapshot,
+             (SELECT max(snapshot_date) FROM account_snapshots x WHERE x.snapshot_date <= CAST(p.t AS DATE)) AS in_force
+      FROM p JOIN s ON p.account_id = s.account_id WHERE p.t IS NOT NULL),
+g AS (SELECT f.*, CASE WHEN CAST(t AS DATE) < first_snapshot THEN 'before_first'
+                       WHEN d.account_id IS NULL THEN 'after_leaving' END AS gap
+      FROM f LEFT JOIN d ON d.account_id = f.account_id AND d.snapshot_date = f.in_force)
+SELECT account_id, gap, first_snapshot, last_snapshot, count(*) AS payments, min(t) AS first_payment, max(t) AS last_payment
+FROM g WHERE gap IS NOT NULL GROUP BY ALL"""

@@ -9,11 +9,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from paysift.operators import features, reduce
 from paysift.operators.asof import asof_fold
 from paysift.operators.graph import connected_components
 from paysift.operators.timewindows import max_rows_within
 from paysift.plans import timeaware
 from paysift.sources.tables import read_table
+from tests import edge_data as ed
+from tests.conftest import as_multiset
 
 BASE = dt.datetime(2024, 10, 1)
 
@@ -120,3 +123,17 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r["vertex"]: (r["component"], r["component_size"]) for r in connected_components(df, "a", "b").collect()}
     assert got == _union_find(edges)
+
+
+def test_serving_features_equal_those_of_a_payment_at_that_time(spark):
+    """Later payments, reports and flags change nothing, and huge amounts don't fail."""
+    at = dt.datetime(2024, 1, 14, 9)
+    more = [("E6", "A", "B", "r", 1e33, "2024-01-12 00:00:00", "2024-01-12 00:00:00"), ("E7", "B", "A", "r", None, "2024-01-14 09:00:00", "2024-01-14 09:00:00")]
+    payments = ed.payments(spark, ed.PAYMENTS + more)
+    reports = ed.reports(spark, [("E1", "money_mule", "2024-01-14"), ("E2", "money_mule", "2024-01-15"), (None, None, "2024-01-01")])
+    state = (reduce.current_accounts(ed.snapshots(spark)), ed.risk(spark), reports)
+    got = features.account_features_at(payments, *state, at)
+    probes = got.select(F.lit("new").alias("payment_id"), F.col("account_id").alias("src_account_id"), F.lit(at).cast("timestamp_ntz").alias("timestamp"))
+    want = features.point_in_time_features(payments, *state, rows=probes).drop("payment_id", "timestamp")
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+    assert got.count() == 4 and got.where("account_id = 'A' and prior_reported_fraud = 1 and prior_count_7d = 3").count() == 1
