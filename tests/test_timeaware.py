@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators import features, reduce
@@ -137,3 +138,16 @@ def test_serving_features_equal_those_of_a_payment_at_that_time(spark):
     want = features.point_in_time_features(payments, *state, rows=probes).drop("payment_id", "timestamp")
     assert as_multiset(got.collect()) == as_multiset(want.collect())
     assert got.count() == 4 and got.where("account_id = 'A' and prior_reported_fraud = 1 and prior_count_7d = 3").count() == 1
+
+
+@pytest.mark.parametrize("role", ["src", "dest"])
+def test_features_are_the_same_when_time_lines_are_cut(spark, monkeypatch, role):
+    tables = (ed.payments(spark), ed.snapshots(spark).select("account_id", "opening_date"),
+              ed.risk(spark), ed.reports(spark, [("E1", "money_mule", "2024-01-11")]))
+    whole = features.point_in_time_features(*tables, role=role)
+    expected = as_multiset(whole.collect())
+    monkeypatch.setattr(features, "BUSY_ROWS", 1)
+    assert as_multiset(features.point_in_time_features(*tables, role=role).collect()) == expected
+    # All payments of an account are brought together once, not again for each feature.
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") <= 2 and plan.count("Join") <= 8
