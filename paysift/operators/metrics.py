@@ -78,11 +78,18 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _arrival_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in ("received_at", "payment_id", "amount", "payment_reference")]
+
+
+def first_arrived(payments: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` payments in arrival order."""
+    return payments.orderBy(*_arrival_order()).limit(n)
+
+
 def unified_preview(unified_with_arrival: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` unified rows in payment arrival order, with position."""
-    order = [F.col("received_at").asc_nulls_last(), F.col("payment_id").asc_nulls_last(),
-             F.col("amount").asc_nulls_last(), F.col("payment_reference").asc_nulls_last()]
-    ranked = top_k(unified_with_arrival, n, order, "position")
+    ranked = top_k(unified_with_arrival, n, _arrival_order(), "position")
     cols = [c for c in unified_with_arrival.columns if c != "received_at"]
     return ranked.select("position", *cols)
 

@@ -6,6 +6,8 @@ Every job is a function of (spark, root) returning a DataFrame; the
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from paysift.operators.enrich import UNIFIED_COLUMNS
 from paysift.operators.timewindows import max_rows_within
 from paysift.plans import sqlparts as sp
 from paysift.plans.core import build_unified, enrich_labels, unified_frame
-from paysift.session import new_run_dir
+from paysift.session import materialize, new_run_dir
 from paysift.sources.tables import read_feeds, read_table
 
 
@@ -106,8 +108,11 @@ FROM a"""
 
 
 def unified_preview(spark: SparkSession, root: str) -> DataFrame:
-    """The first five unified rows in payment arrival order, with their position."""
-    return metrics.unified_preview(unified_frame(spark, root, keep=["received_at"]))
+    """The first five unified rows in payment arrival order, with their position.
+    The order is that of the payments, so only the first five are enriched."""
+    feeds = read_feeds(spark, root, require_all=True)
+    first = materialize(metrics.first_arrived(feeds.payments), "first_payments")
+    return metrics.unified_preview(build_unified(replace(feeds, payments=first), keep=["received_at"]))
 
 
 UNIFIED_PREVIEW_SQL = f"""

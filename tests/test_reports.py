@@ -15,6 +15,7 @@ from paysift.operators import metrics
 from paysift.plans import core, export, reports, timeaware
 from paysift.sources.csvfiles import read_csv_files
 from paysift.sources.tables import read_table
+from tests import edge_data as ed
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +143,27 @@ def test_ordered_export_reads_in_arrival_order(spark, data_dir, tmp_path):
     expected = [r["payment_id"] or "" for r in unified.orderBy(
         F.col("received_at").asc_nulls_last(), F.col("payment_id").asc_nulls_last()).collect()]
     assert [r[0] for r in records[1:]] == expected
+
+
+def test_preview_enriches_only_the_payments_it_shows(spark, tmp_path, monkeypatch):
+    frames = {"payments": ed.payments(spark), "account_snapshots": ed.snapshots(spark), "risk_flags": ed.risk(spark),
+              "fraud_reports": ed.reports(spark)}
+    for name, df in frames.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    enriched, build = [], reports.build_unified
+    monkeypatch.setattr(reports, "build_unified", lambda feeds, **options: enriched.append(feeds.payments.count()) or build(feeds, **options))
+    rows = reports.unified_preview(spark, str(tmp_path)).collect()
+    assert enriched == [5] and frames["payments"].count() == 6
+    assert [r["position"] for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_validation_shuffles_no_payment_rows(spark):
+    from paysift.operators.quality import layer_validation
+    rules = layer_validation(ed.payments(spark), ed.snapshots(spark), ed.risk(spark), ed.reports(spark),
+                             spark.createDataFrame([("A",)], "account_id STRING"), None)
+    failed = {r["rule"]: r["failed"] for r in rules.collect()}
+    paid = ed.payments(spark).collect()
+    for role in ("src", "dest"):
+        assert failed[f"{role}_unknown"] == sum(r[f"{role}_account_id"] not in (None, "A") for r in paid)
+    shuffled = [line for line in rules._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert not shuffled
