@@ -155,7 +155,8 @@ def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFram
     broadcast join and a shuffle join, and both roles read the same files."""
     keep = keep or []
     scope = scope or []
-    p = payments.select(*PAYMENT_COLUMNS, *keep, *scope)
+    # Labels come first: few payments have one, so the later joins shuffle little more.
+    p = join_labels(payments.select(*PAYMENT_COLUMNS, *keep, *scope), labels, scope)
     profile = account_profile(accounts, risk, scope)
     if profile is not None and materialize_profile:
         profile = materialize(profile, "account_profile")
@@ -168,5 +169,21 @@ def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFram
         out = join_account_roles(p, profile, ["opening_date", "risk_flag"], scope)
     out = (out.withColumn("src_risk_flag", F.coalesce("src_risk_flag", F.lit(0)))
            .withColumn("dest_risk_flag", F.coalesce("dest_risk_flag", F.lit(0))))
-    out = join_labels(out, labels, scope)
     return out.select(*UNIFIED_COLUMNS, *keep, *scope)
+
+
+def revise(unified: DataFrame, accounts: DataFrame | None = None, labels: DataFrame | None = None) -> DataFrame:
+    """Unified rows brought up to date with the accounts and labels that changed,
+    each given with its new values, one row per key.  All other values stay, so
+    the whole dimensions are not joined again."""
+    out = unified
+    changes = [] if labels is None else [("payment_id", labels, {c: c for c in ("fraud_flag", "fraud_type", "fraud_reported_date")})]
+    if accounts is not None:
+        changes += [(f"{role}_account_id", accounts, {f"{role}_{c}": c for c in ("opening_date", "risk_flag")}) for role in ("src", "dest")]
+    for key, changed, columns in changes:
+        new = changed.select(F.col("account_id" if changed is accounts else key).alias("_key"), F.struct(*columns.values()).alias("_new"))
+        out = (out.join(new, F.col(key).eqNullSafe(F.col("_key")), "left")
+               .withColumns({c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{value}")).otherwise(F.col(c))
+                             for c, value in columns.items()})
+               .drop("_key", "_new"))
+    return out

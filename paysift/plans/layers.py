@@ -29,12 +29,17 @@ from paysift.sources.tables import FEEDS, Feeds, read_feeds
 GOLD_COLUMNS = enrich.UNIFIED_COLUMNS + ["payment_date"]
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True) -> None:
-    """Write gold rows partitioned by ``payment_date``.  Adaptive execution
-    splits busy dates over as many tasks as their size asks for.  With
-    ``dynamic`` only the dates present in ``df`` are replaced; otherwise the
-    whole table is."""
-    (df.hint("rebalance", "payment_date")
+def by_date(df: DataFrame) -> DataFrame:
+    """Gold rows gathered by ``payment_date``.  Adaptive execution splits busy
+    dates over as many tasks as their size asks for."""
+    return df.hint("rebalance", "payment_date")
+
+
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True, spread: bool = True) -> None:
+    """Write gold rows partitioned by ``payment_date``, gathered by date first
+    unless ``spread`` is false.  With ``dynamic`` only the dates present in
+    ``df`` are replaced; otherwise the whole table is."""
+    ((by_date(df) if spread else df)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy("payment_date").parquet(path))
 
@@ -86,8 +91,8 @@ def build_layers(spark: SparkSession, root: str, output: str) -> DataFrame:
     labels = spark.read.parquet(f"{output}/silver/labels")
     require_rules(quality.silver_rules(accounts, risk, labels), f"{output}/validation/silver")
 
-    gold = (enrich.unify(bronze.payments, accounts, risk, labels)
-            .withColumn("payment_date", F.to_date("timestamp"))).checkpoint()
+    gold = materialize(enrich.unify(bronze.payments, accounts, risk, labels)
+                       .withColumn("payment_date", F.to_date("timestamp")), "checked_gold")
     require_rules(quality.gold_rules(bronze.payments, gold), f"{output}/validation/gold")
     write_by_date(gold, f"{output}/gold")
     return spark.read.parquet(f"{output}/gold").select(*GOLD_COLUMNS)

@@ -43,7 +43,8 @@ def dates_of(spark: SparkSession, index: str, accounts: DataFrame, before: int)
 def changed_accounts(before: tuple[DataFrame | None, DataFrame | None],
                      after: tuple[DataFrame | None, DataFrame | None]) -> DataFrame:
     """Accounts whose opening date or risk level, as payments show them, differ
-    between two states; a state is its accounts and its risk levels."""
+    between two states, with their values in the second; a state is its accounts
+    and its risk levels."""
     sides = []
     for side, (accounts, risk) in (("old", before), ("new", after)):
         opening = F.col("opening_date").alias(f"{side}_opening")
@@ -57,7 +58,10 @@ def changed_accounts(before: tuple[DataFrame | None, DataFrame | None],
     value = {c: F.max(c) if c in rows.columns else F.first(F.lit(None)) for c in ("old_opening", "new_opening", "old_risk", "new_risk")}
     same = (value["old_opening"].eqNullSafe(value["new_opening"])
             & (F.coalesce(value["old_risk"], F.lit(0)) == F.coalesce(value["new_risk"], F.lit(0))))
-    return rows.groupBy("account_id").agg(same.alias("same")).where("not same").select("account_id")
+    return (rows.groupBy("account_id")
+            .agg(same.alias("same"), value["new_opening"].cast("timestamp_ntz").alias("opening_date"),
+                 F.coalesce(value["new_risk"], F.lit(0)).cast("int").alias("risk_flag"))
+            .where("not same").drop("same"))
 
 
 def revised_rows(payments: DataFrame, accounts: DataFrame, dates: DataFrame) -> DataFrame:

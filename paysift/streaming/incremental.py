@@ -11,24 +11,28 @@ Layout under a job folder ``state``::
     account_changes/refresh=N/ rows of each payment date that account changes revised
     unified/                  the unified table, partitioned by payment_date
     _refresh/                 what the last completed refresh had seen
+    _started/refresh=N/       refreshes that began to write the unified table
     _checkpoints/<feed>/      one checkpoint per streaming query
 
 ``run_once`` drains what has landed with one ``availableNow`` trigger per
 feed, then rewrites the payment dates of the unified table that the trigger
 revises: those of new payments, of payments named by new reports, and of
-payments by or to accounts whose opening date or risk level changed.  So a
-trigger costs in proportion to what it changes.  Late reports, flags and snapshots
-therefore revise earlier payments with no time limit.  Batch folders are written with overwrite,
-so a replayed trigger rewrites the same files; a failed refresh leaves the
-marker unchanged and is simply repeated by the next one.
+payments by or to accounts whose opening date or risk level changed.  Earlier rows
+of these dates take over only the changed values; new payments alone are joined
+with the whole state.  So a trigger costs in proportion to what it changes.
+Late reports, flags and snapshots therefore revise earlier payments with no time
+limit.  Batch folders are written with overwrite, so a replayed trigger rewrites
+the same files; a failed refresh leaves the marker unchanged, and the next one
+builds the dates changed since then anew from the logs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce as fold
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -41,6 +45,15 @@ from paysift.streaming import feeds as fs
 _MARKER = "payments BIGINT, reports BIGINT, risk BIGINT, snapshot STRING, refresh INT"
 _CHANGES = "payment_date DATE, changed_rows BIGINT, total_rows BIGINT, refresh INT"
 
+#: Changed accounts or labels up to this number are sent to every task that revises rows.
+BROADCAST_ROWS = 2_000_000
+
+
+def _on(dates: list[dt.date | None]) -> Column:
+    """Whether ``payment_date`` is one of ``dates``, null among them."""
+    found = F.col("payment_date").isin([d for d in dates if d is not None])
+    return F.coalesce(found, F.lit(False)) | F.col("payment_date").isNull() if None in dates else found
+
 
 @dataclass
 class TriggerReport:
@@ -146,14 +159,17 @@ class IncrementalConsolidation:
         return {"payments": last("payments_log"), "reports": last("reports_log"), "risk": last("risk_state"),
                 "snapshot": newest and f"{newest}/{last(f'account_versions/snapshot_date={newest}')}"}
 
-    def _dates_of_changed_accounts(self, payments: DataFrame, marker: dict, seen: dict) -> DataFrame | None:
-        """Payment dates revised by new risk levels and snapshots, also kept as
-        a table with their number of rows; None if neither arrived."""
+    def _changed_accounts(self, marker: dict, seen: dict) -> DataFrame | None:
+        """Accounts that new risk levels and snapshots changed; None if neither arrived."""
         if seen["risk"] == marker["risk"] and seen["snapshot"] == marker["snapshot"]:
             return None
         before = (self.accounts(marker["snapshot"]) if marker["snapshot"] else None,
                   self.risk(marker["risk"]) if marker["risk"] is not None else None)
-        changed = materialize(accountdates.changed_accounts(before, (self.accounts(), self.risk())), "changed_accounts")
+        return materialize(accountdates.changed_accounts(before, (self.accounts(), self.risk())), "changed_accounts")
+
+    def _dates_of_changed_accounts(self, payments: DataFrame, changed: DataFrame, marker: dict, seen: dict) -> DataFrame:
+        """Payment dates that ``changed`` accounts revise, also kept as a table
+        with their number of rows."""
         dates = materialize(accountdates.dates_of(self.spark, self._path("account_dates"), changed, seen["refresh"]), "changed_dates")
         earlier = payments.where(F.col("batch_id") <= F.lit(marker["payments"]))
         (accountdates.revised_rows(earlier, changed, dates).coalesce(1)
@@ -167,13 +183,43 @@ class IncrementalConsolidation:
             return self.spark.createDataFrame([], _CHANGES)
         return self.spark.read.schema(_CHANGES).parquet(self._path("account_changes"))
 
-    def _changed_dates(self, payments: DataFrame, marker: dict) -> DataFrame:
-        """Payment dates that new payments or new reports can change."""
-        report_ids = (self.reports().where(F.col("batch_id") > F.lit(-1 if marker["reports"] is None else marker["reports"]))
-                      .select(F.col("payment_id").alias("_id")).distinct())
-        named = payments.join(report_ids, payments["payment_id"].eqNullSafe(report_ids["_id"]), "left_semi")
-        new = payments.where(F.col("batch_id") > F.lit(marker["payments"]))
-        return new.unionByName(named).select(F.to_date("timestamp").alias("payment_date")).distinct()
+    def _changed_labels(self, marker: dict, seen: dict) -> DataFrame | None:
+        """Current labels of the payments that new reports name; None without new reports."""
+        if seen["reports"] == marker["reports"]:
+            return None
+        new = (self.reports().where(F.col("batch_id") > F.lit(-1 if marker["reports"] is None else marker["reports"]))
+               .select(F.col("payment_id").alias("_id")).distinct())
+        labels = self.labels()
+        return materialize(labels.join(new, labels["payment_id"].eqNullSafe(new["_id"]), "left_semi"), "changed_labels")
+
+    def _write_dates(self, dates: DataFrame, payments: DataFrame, new: DataFrame | None, accounts: DataFrame | None,
+                     labels: DataFrame | None, marker: dict, started: str) -> None:
+        """Rewrite ``dates`` of the unified table.  Dates without new payments
+        keep their split into files, so their rows need no shuffle."""
+        from paysift.plans.layers import by_date, write_by_date
+        target = self._path("unified")
+        if self._last_started() != marker["refresh"]:
+            # A refresh stopped while it wrote: the table may lack rows or hold new ones.
+            day = dates.select(F.col("payment_date").alias("_pd"))
+            dated = payments.withColumn("payment_date", F.to_date("timestamp"))
+            rows = by_date(self.current(dated.join(day, F.col("payment_date").eqNullSafe(F.col("_pd")), "left_semi")))
+        else:
+            small = [df is None or df.count() <= BROADCAST_ROWS for df in (accounts, labels)]
+            changes = [df if df is None or not fits else F.broadcast(df) for df, fits in zip((accounts, labels), small)]
+            held = self.spark.read.schema(f"{enrich.UNIFIED_SCHEMA}, payment_date DATE").parquet(target)
+            # One value for each day of the calendar, which lets the scan leave out all other dates.
+            found = {r[0]: r[1] for r in dates.groupBy("payment_date").agg(F.max("new")).collect()}
+            grown = enrich.revise(held.where(_on([d for d, has_new in found.items() if has_new])), *changes)
+            rows = enrich.revise(held.where(_on([d for d, has_new in found.items() if not has_new])), *changes)
+            if not all(small):
+                rows = by_date(rows)
+            if new is not None:
+                rows = rows.unionByName(by_date(grown.unionByName(self.current(new))))
+        fs.ensure_dir(self.spark, started)
+        write_by_date(rows, target, spread=False)
+
+    def _last_started(self) -> int | None:
+        return max((int(n) for n in fs.partition_values(self.spark, self._path("_started"), "refresh")), default=None)
 
     def refresh(self) -> bool:
         """Rewrite the payment dates of the unified table that changed since the
@@ -185,22 +231,30 @@ class IncrementalConsolidation:
             return False
         payments = self.payments()
         marker = self._marker()
-        target = self._path("unified")
         seen["refresh"] = marker["refresh"] + 1 if marker else 0
+        started = f"{self._path('_started')}/refresh={seen['refresh']}"
+        new = payments
         if marker is None:
-            new = payments
-            write_by_date(self.current(payments), target, mode="overwrite", dynamic=False)
+            fs.ensure_dir(self.spark, started)
+            write_by_date(self.current(payments), self._path("unified"), mode="overwrite", dynamic=False)
         else:
-            new = payments.where(F.col("batch_id") > F.lit(marker["payments"]))
-            dates = self._changed_dates(payments, marker)
-            by_account = self._dates_of_changed_accounts(payments, marker, seen)
-            dates = (dates if by_account is None else dates.unionByName(by_account).distinct()).checkpoint()
-            if not dates.isEmpty():
-                d = dates.select(F.col("payment_date").alias("_pd"))
-                affected = (payments.withColumn("_pdate", F.to_date("timestamp"))
-                            .join(d, F.col("_pdate").eqNullSafe(F.col("_pd")), "left_semi").drop("_pdate"))
-                write_by_date(self.current(affected), target)
-        if marker is None or seen["payments"] != marker["payments"]:
+            arrived = seen["payments"] != marker["payments"]
+            new = payments.where(F.col("batch_id") > F.lit(marker["payments"])) if arrived else None
+            accounts, labels = self._changed_accounts(marker, seen), self._changed_labels(marker, seen)
+            dates = []
+            if arrived:
+                dates.append(new.select(F.to_date("timestamp").alias("payment_date"), F.lit(True).alias("new")))
+            if labels is not None:
+                named = payments.join(labels.select(F.col("payment_id").alias("_id")), F.col("payment_id").eqNullSafe(F.col("_id")), "left_semi")
+                dates.append(named.select(F.to_date("timestamp").alias("payment_date"), F.lit(False).alias("new")))
+            if accounts is not None:
+                dates.append(self._dates_of_changed_accounts(payments, accounts, marker, seen).withColumn("new", F.lit(False)))
+            if dates:
+                changed = materialize(fold(DataFrame.unionByName, dates).distinct(), "refresh_dates")
+                if not changed.isEmpty():
+                    self._write_dates(changed, payments, new, accounts, labels, marker, started)
+            fs.ensure_dir(self.spark, started)
+        if new is not None:
             accountdates.add_dates(new, self._path("account_dates"), seen["refresh"])
         self.spark.createDataFrame([seen], _MARKER) \
             .write.mode("overwrite").json(self._path("_refresh"))

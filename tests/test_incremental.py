@@ -186,3 +186,35 @@ def test_a_risk_delivery_rewrites_only_dates_of_its_accounts(spark, tmp_path):
     expected = build_unified(Feeds(parts["payments"], ed.snapshots(spark, ed.ACCOUNTS[:-1], "2024-02-29"),
                                    parts["risk_flags"].unionByName(late), None))
     assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
+
+
+def test_a_stopped_refresh_is_built_anew_from_the_logs(spark, tmp_path):
+    job = IncrementalConsolidation(spark, str(tmp_path))
+    ed.payments(spark).write.parquet(job.landing("payments"))
+    job.run_once()
+    late = ed.payments(spark, [("E9", "A", "B", "r9", 3.0, "2024-01-12 10:00:00", "2024-03-06 10:00:00")])
+    late.write.mode("append").parquet(job.landing("payments"))
+    marker = {p: p.read_bytes() for p in (tmp_path / "_refresh").iterdir()}
+    job.run_once()
+    # The state of a refresh that wrote the table and stopped before it was recorded.
+    for path in (tmp_path / "_refresh").iterdir():
+        path.unlink()
+    for path, content in marker.items():
+        path.write_bytes(content)
+    job.refresh()
+    expected = build_unified(Feeds(ed.payments(spark).unionByName(late), None, None, None))
+    assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
+
+
+def test_a_late_delivery_revises_rows_without_joining_the_whole_state(spark, tmp_path, monkeypatch):
+    job = IncrementalConsolidation(spark, str(tmp_path))
+    ed.payments(spark).write.parquet(job.landing("payments"))
+    ed.snapshots(spark).write.parquet(job.landing("account_snapshots"))
+    job.run_once()
+    flags, reports = ed.risk(spark, [("C", "2")], "risk_feed_batch_20240208.csv"), ed.reports(spark, [("E1", "money_mule", "2024-03-01")])
+    flags.write.mode("append").parquet(job.landing("risk_flags"))
+    reports.write.mode("append").parquet(job.landing("fraud_reports"))
+    monkeypatch.setattr(job, "current", lambda payments=None: pytest.fail("earlier payments were joined anew"))
+    job.run_once()
+    expected = build_unified(Feeds(ed.payments(spark), ed.snapshots(spark), flags, reports))
+    assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
