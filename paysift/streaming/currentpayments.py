@@ -27,6 +27,9 @@ _RECORD = ("received_at TIMESTAMP_NTZ, amount DOUBLE, payment_reference STRING,
 _MERGED = (f"payment_id STRING, latest STRUCT<{_RECORD}>, "
            "first_received_at TIMESTAMP_NTZ, deliveries BIGINT, batch BIGINT, bucket INT, slot INT")
 
+#: Parts of a bucket that tasks merge apart from each other.
+SLICES = 16
+
 CURRENT_COLUMNS = ["payment_id", "src_account_id", "dest_account_id", "payment_reference", "amount", "timestamp",
                    "received_at", "first_received_at", "deliveries"]
 
@@ -78,8 +81,10 @@ def merge_payments(stream: DataFrame, table: str, checkpoint: str, buckets: int
                 slots = F.coalesce(1 - slot, F.lit(0))
                 held = spark.read.schema(_MERGED).parquet(f"{table}/merged").where(own & (F.col("slot") == slot))
                 rows = new.unionByName(held.select(*new.columns))
-        (_merged(rows, "bucket").withColumn("batch", F.lit(batch_id).cast("long")).withColumn("slot", slots.cast("int"))
-         .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Records meet in slices of their bucket and are written from there, so they are shuffled once.
+        rows = rows.withColumn("_slice", F.pmod(F.hash("payment_id"), F.lit(SLICES))).repartition("bucket", "_slice")
+        (_merged(rows, "bucket", "_slice").drop("_slice")
+         .withColumn("batch", F.lit(batch_id).cast("long")).withColumn("slot", slots.cast("int")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "slot").parquet(f"{table}/merged"))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -91,7 +96,7 @@ def current_payments(spark: SparkSession, table: str) -> DataFrame:
     was delivered.  Payments without an id each stay a row of their own."""
     merged = spark.createDataFrame([], _MERGED)
     if fs.folder_exists(spark, f"{table}/merged"):
-        newest = _versions(spark, table)
+        newest = F.broadcast(_versions(spark, table))  # one row for each bucket
         merged = spark.read.schema(_MERGED).parquet(f"{table}/merged").join(newest, ["bucket", "slot", "batch"], "left_semi")
     unnamed = fs.read_log(spark, f"{table}/unnamed", f"payment_id STRING, {_RECORD}")
     return (merged.unionByName(_single(unnamed), allowMissingColumns=True)
