@@ -80,23 +80,20 @@ def layer_validation(payments: DataFrame, snapshots: DataFrame, risk_rows: DataF
     n = F.count(F.lit(1))
     ts = F.col("timestamp")
     known = current_ids.select(F.col("account_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    repeated_ids = (payments.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
-                    .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-                    .select(F.col("payment_id").alias("_rid"), F.lit(True).alias("_repeated")))
-    p = (payments
-         .join(known.select(F.col("_k").alias("_ks"), F.lit(True).alias("_src_known")),
-               F.col("src_account_id") == F.col("_ks"), "left")
-         .join(known.select(F.col("_k").alias("_kd"), F.lit(True).alias("_dest_known")),
-               F.col("dest_account_id") == F.col("_kd"), "left")
-         .join(repeated_ids, F.col("payment_id") == F.col("_rid"), "left"))
-    pay = p.agg(n.alias("n"),
-                F.count_if(ts.isNull()).alias("ts_null"),
-                F.count_if(ts > F.col("received_at")).alias("ts_after"),
-                F.count_if(F.col("_repeated").isNotNull()).alias("repeated"),
-                F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("amount_bad"),
-                F.count_if(F.col("src_account_id") == F.col("dest_account_id")).alias("self"),
-                F.count_if(F.col("src_account_id").isNotNull() & F.col("_src_known").isNull()).alias("src_unknown"),
-                F.count_if(F.col("dest_account_id").isNotNull() & F.col("_dest_known").isNull()).alias("dest_unknown"))
+    # Payments are counted by id and by account before anything is joined, so that no payment row is shuffled.
+    ids_sent = payments.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(n.alias("_c"))
+    repeated = ids_sent.select(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0))).scalar()
+    roles = F.array(*[F.struct(F.col(f"{role}_account_id").alias("_id"), F.lit(role).alias("_role")) for role in ("src", "dest")])
+    unknown = (payments.select(F.inline(roles)).where(F.col("_id").isNotNull())
+               .groupBy("_id").agg(*[F.count_if(F.col("_role") == role).alias(role) for role in ("src", "dest")])
+               .join(known, F.col("_id") == F.col("_k"), "left_anti")
+               .agg(*[F.coalesce(F.sum(role), F.lit(0)).alias(f"{role}_unknown") for role in ("src", "dest")]))
+    pay = payments.agg(n.alias("n"),
+                       F.count_if(ts.isNull()).alias("ts_null"),
+                       F.count_if(ts > F.col("received_at")).alias("ts_after"),
+                       F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("amount_bad"),
+                       F.count_if(F.col("src_account_id") == F.col("dest_account_id")).alias("self")) \
+        .withColumn("repeated", repeated).crossJoin(F.broadcast(unknown))
     risk = risk_rows.agg(n.alias("n"), F.count_if(~flag_is_valid("risk_flag")).alias("invalid"))
     acc_groups = (snapshots.where(F.col("account_id").isNotNull())
                   .groupBy("snapshot_date", "account_id").agg(F.count(F.lit(1)).alias("_c")))
