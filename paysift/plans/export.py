@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paysift.functions import csv_quote
 from paysift.operators.enrich import UNIFIED_COLUMNS
 from paysift.plans.core import unified_frame
-from paysift.session import new_run_dir
+from paysift.session import materialize, new_run_dir
 
 DATE_COLUMNS = ("src_opening_date", "dest_opening_date", "fraud_reported_date")
 
@@ -74,14 +74,13 @@ def write_export(df: DataFrame, path: str, columns: list[str] | None = None,
 
 def unified_csv_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the unified table as the CSV export (overwriting ``output``;
-    nothing when empty) and return its records.  The records are
-    checkpointed once, so the export and the returned rows share one
+    nothing when empty) and return its records.  The unified rows are
+    written once before, so the export and the returned records share one
     computation."""
-    from paysift.session import checkpoint_dir
-    checkpoint_dir(spark)
     output = output or new_run_dir(spark, "unified_csv_export")
-    records = export_records(unified_frame(spark, root)).checkpoint()
-    if records.limit(2).count() < 2:
+    unified = materialize(unified_frame(spark, root), "export_rows")
+    records = export_records(unified)
+    if unified.isEmpty():
         return records.limit(0)
     records.write.mode("overwrite").text(output)
     return records
