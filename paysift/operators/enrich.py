@@ -150,12 +150,15 @@ def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFram
     names extra key columns shared by payments and every dimension (for
     example the CSV drop a row came from); it is kept after ``keep``.
 
-    The account profile is written to the shared work area first (see
-    ``paysift.session.materialize``): its measured size decides between a
-    broadcast join and a shuffle join, and both roles read the same files."""
+    The labels and the account profile are written to the shared work area first
+    (see ``paysift.session.materialize``): their measured sizes decide between a
+    broadcast join and a shuffle join before any payment is shuffled, and both
+    roles read the same files."""
     keep = keep or []
     scope = scope or []
     # Labels come first: few payments have one, so the later joins shuffle little more.
+    if labels is not None and materialize_profile:
+        labels = materialize(labels, "labels")
     p = join_labels(payments.select(*PAYMENT_COLUMNS, *keep, *scope), labels, scope)
     profile = account_profile(accounts, risk, scope)
     if profile is not None and materialize_profile:

@@ -7,11 +7,12 @@ pre-aggregated keys, so no rule sorts or collects raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions import flag_is_valid
 from paysift.operators.enrich import UNIFIED_COLUMNS
+from paysift.session import materialize
 
 
 def duplicate_payment_ids(payments: DataFrame) -> DataFrame:
@@ -50,14 +51,41 @@ def orphan_fraud_reports(reports: DataFrame, payments: DataFrame) -> DataFrame:
         .select("payment_id", "fraud_type", "fraud_reported_date", "received_at")
 
 
+#: Groups in which the rows of two tables are compared.
+COMPARED_GROUPS = 4096
+
+
+def fingerprint(columns: list[str]) -> Column:
+    """A 64-bit hash of a row; a null counts as a value of its own column."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def fingerprint_parts(columns: list[str]) -> dict[str, Column]:
+    """What to add up over rows, so that equal sums mean equal multisets of
+    rows: their number and both halves of the hash, which can't overflow."""
+    h = fingerprint(columns)
+    return {"_rows": F.lit(1).cast("long"), "_high": F.shiftright(h, 32), "_low": h.bitwiseAND(F.lit(0xFFFFFFFF))}
+
+
 def reconcile(left: DataFrame, right: DataFrame, columns: list[str] | None = None,
               names: tuple[str, str] = ("batch_only", "stream_only")) -> DataFrame:
     """Rows whose multiplicity differs between two tables, null-safe on all
     columns: ``side`` names the table holding the extra copies, ``surplus``
-    how many.  A grouped sum of +1/-1 marks, partially aggregated."""
+    how many.
+
+    Rows are first added up as fingerprints, in groups; only the rows of groups
+    whose sums differ are compared value by value, by a grouped sum of +1/-1
+    marks.  So equal tables are read once and not shuffled."""
     columns = columns or UNIFIED_COLUMNS
     marked = (left.select(*columns, F.lit(1).alias("_m"))
               .unionByName(right.select(*columns, F.lit(-1).alias("_m"))))
+    group = F.pmod(fingerprint(columns), F.lit(COMPARED_GROUPS)).alias("_group")
+    sums = marked.groupBy(group).agg(*[F.sum(c * F.col("_m")).alias(name) for name, c in fingerprint_parts(columns).items()])
+    differing = materialize(sums.where(" OR ".join(f"{name} <> 0" for name in fingerprint_parts(columns))).select("_group"), "differing_groups")
+    if differing.isEmpty():
+        marked = marked.limit(0)
+    else:
+        marked = marked.withColumn("_of", group).join(F.broadcast(differing), F.col("_of") == F.col("_group"), "left_semi")
     diff = marked.groupBy(*columns).agg(F.sum("_m").alias("_d")).where(F.col("_d") != 0)
     return diff.select(*columns, F.when(F.col("_d") > 0, F.lit(names[0])).otherwise(F.lit(names[1])).alias("side"),
                        F.abs("_d").cast("long").alias("surplus"))

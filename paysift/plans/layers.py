@@ -177,6 +177,18 @@ def refresh_gold(spark: SparkSession, gold_dir: str, before: Feeds | None, after
     return dates
 
 
+def compared_by_date(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Payment dates on which the multisets of rows of two tables differ
+    (null-safe on ``columns``), with ``rows_before`` and ``rows_after``.  Rows are
+    added up by date as fingerprints, so none is shuffled."""
+    parts = quality.fingerprint_parts(columns)
+    sides = [df.withColumn("_sign", F.lit(sign)) for df, sign in ((old, -1), (new, 1))]
+    return (sides[0].unionByName(sides[1]).groupBy("payment_date")
+            .agg(F.count_if(F.col("_sign") < 0).alias("rows_before"), F.count_if(F.col("_sign") > 0).alias("rows_after"),
+                 *[F.sum(part * F.col("_sign")).alias(name) for name, part in parts.items()])
+            .where(" OR ".join(f"{name} <> 0" for name in parts)).drop(*parts))
+
+
 REFRESH_CUTOFF = dt.datetime(2024, 12, 1)
 
 
@@ -197,15 +209,7 @@ def gold_refresh_dates(spark: SparkSession, root: str, cutoff: dt.datetime = REF
     """Payment dates whose gold rows differ between the state at ``cutoff``
     and all input, with the row counts of each state."""
     feeds = read_feeds(spark, root)
-    old, new = gold_rows(feeds_before(feeds, cutoff)), gold_rows(feeds)
-    dates = changed_dates(old, new)
-    counts = (old.select("payment_date", F.lit(1).alias("b"), F.lit(0).alias("a"))
-              .unionByName(new.select("payment_date", F.lit(0).alias("b"), F.lit(1).alias("a")))
-              .groupBy("payment_date").agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after")))
-    c = counts.select(F.col("payment_date").alias("_pd"), "rows_before", "rows_after")
-    return (dates.join(c, dates["payment_date"].eqNullSafe(c["_pd"]), "left")
-            .select("payment_date", F.col("rows_before").cast("long").alias("rows_before"),
-                    F.col("rows_after").cast("long").alias("rows_after")))
+    return compared_by_date(gold_rows(feeds_before(feeds, cutoff)), gold_rows(feeds), GOLD_COLUMNS)
 
 
 MEDALLION_LAYERS_SQL = f"WITH {sp.UNIFIED} SELECT *, CAST(\"timestamp\" AS DATE) AS payment_date FROM unified"
