@@ -6,15 +6,16 @@
 * gold: the unified table plus ``payment_date``, partitioned by that date.
 
 Each layer is validated before the next is written, and gold is written
-only when its rules pass.  The daily refresh recomputes gold for the new
-state, finds the payment dates whose rows changed and overwrites only
-those partitions (dynamic partition overwrite); other partitions keep their
-files.
+only when its rules pass.  The daily refresh finds the payment dates whose
+rows changed and overwrites only those partitions (dynamic partition
+overwrite); other partitions keep their files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce as fold
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,13 @@ from paysift.functions import ntz_literal
 from paysift.operators import enrich, quality, reduce
 from paysift.operators.history import BATCH_RISK_FILE, FULL_RISK_FILE
 from paysift.plans import sqlparts as sp
-from paysift.session import checkpoint_dir, materialize, new_run_dir
-from paysift.sources.tables import FEEDS, Feeds, read_feeds
+from paysift.session import COMPRESSION, checkpoint_dir, materialize, new_run_dir, settings
+from paysift.sources.tables import FEEDS, PAYMENT_COLUMNS, Feeds, read_feeds
+from paysift.streaming.accountdates import changed_accounts, on_dates
 
 GOLD_COLUMNS = enrich.UNIFIED_COLUMNS + ["payment_date"]
+#: Files that a task writes at a time; with more dates, it sorts the rest of its rows.
+OPEN_FILES = 64
 
 
 def by_date(df: DataFrame) -> DataFrame:
@@ -38,10 +42,12 @@ def by_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True, spread: bool = True) -> None:
     """Write gold rows partitioned by ``payment_date``, gathered by date first
     unless ``spread`` is false.  With ``dynamic`` only the dates present in
-    ``df`` are replaced; otherwise the whole table is."""
-    ((by_date(df) if spread else df)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy("payment_date").parquet(path))
+    ``df`` are replaced; otherwise the whole table is.  A task has few dates, so
+    it keeps a file open for each instead of sorting its rows."""
+    with settings(df.sparkSession, spark__sql__maxConcurrentOutputFileWriters=OPEN_FILES):
+        ((by_date(df) if spread else df)
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+         .option("compression", COMPRESSION).partitionBy("payment_date").parquet(path))
 
 
 class LayerCheckFailed(RuntimeError):
@@ -117,66 +123,6 @@ def feeds_before(feeds: Feeds, cutoff) -> Feeds:
                  fraud_reports=feeds.fraud_reports.where(F.col("received_at") < c))
 
 
-def _null_safe_in(df: DataFrame, dates: DataFrame) -> DataFrame:
-    d = dates.select(F.col("payment_date").alias("_pd"))
-    return df.join(d, df["payment_date"].eqNullSafe(d["_pd"]), "left_semi")
-
-
-def changed_dates(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Payment dates whose multiset of gold rows differs (null-safe)."""
-    diff = quality.reconcile(old, new, GOLD_COLUMNS, names=("old", "new"))
-    return diff.select("payment_date").distinct()
-
-
-def candidate_dates(before: Feeds, after: Feeds) -> DataFrame:
-    """Payment dates that new payments, reports, flags or snapshots can
-    touch: a superset of the dates whose gold rows change, found from the
-    (small) dimension differences instead of comparing all of gold."""
-    # The payment log is append-only in arrival order: new rows arrived with or
-    # after the last row of the previous state.
-    last_seen = before.payments.select(F.max("received_at")).scalar()
-    new_payments = (after.payments.where(last_seen.isNull() | (F.col("received_at") >= last_seen))
-                    .select(F.to_date("timestamp").alias("payment_date")))
-    lab_b = reduce.labels_latest(before.fraud_reports)
-    lab_a = reduce.labels_latest(after.fraud_reports)
-    label_ids = materialize(quality.reconcile(lab_b, lab_a, ["payment_id", "fraud_type", "fraud_reported_date"])
-                            .select(F.col("payment_id").alias("_id")).distinct(), "changed_labels")
-    prof_b = enrich.account_profile(reduce.current_accounts(before.account_snapshots),
-                                    reduce.risk_highest(before.risk_flags))
-    prof_a = enrich.account_profile(reduce.current_accounts(after.account_snapshots),
-                                    reduce.risk_highest(after.risk_flags))
-    acct_ids = materialize(quality.reconcile(prof_b, prof_a, ["account_id", "opening_date", "risk_flag"])
-                           .select(F.col("account_id").alias("_acc")).distinct(), "changed_accounts")
-    p = after.payments
-    # The changed ids were written above, so these semi joins are broadcast
-    # when the changes are small and shuffled otherwise.
-    by_label = p.join(label_ids, p["payment_id"].eqNullSafe(label_ids["_id"]), "left_semi")
-    by_src = p.join(acct_ids, p["src_account_id"].eqNullSafe(acct_ids["_acc"]), "left_semi")
-    by_dest = p.join(acct_ids, p["dest_account_id"].eqNullSafe(acct_ids["_acc"]), "left_semi")
-    touched = by_label.unionByName(by_src).unionByName(by_dest).select(F.to_date("timestamp").alias("payment_date"))
-    return new_payments.unionByName(touched).distinct()
-
-
-def refresh_gold(spark: SparkSession, gold_dir: str, before: Feeds | None, after: Feeds) -> DataFrame:
-    """Bring the gold table at ``gold_dir`` from state ``before`` (None: no
-    table yet) to state ``after``, rewriting only changed payment dates.
-    Returns the rewritten dates."""
-    new_gold = gold_rows(after)
-    if before is None:
-        write_by_date(new_gold, gold_dir)
-        return spark.read.parquet(gold_dir).select("payment_date").distinct()
-    candidates = candidate_dates(before, after).checkpoint()
-    # New rows of the candidate dates are computed once, written, and then
-    # both compared with the current partitions and published from there.
-    fresh = materialize(_null_safe_in(new_gold, candidates), "gold_candidates")
-    old = _null_safe_in(spark.read.parquet(gold_dir).select(*GOLD_COLUMNS), candidates)
-    dates = changed_dates(old, fresh.select(*GOLD_COLUMNS)).checkpoint()
-    if dates.isEmpty():
-        return dates
-    write_by_date(_null_safe_in(fresh, dates), gold_dir)
-    return dates
-
-
 def compared_by_date(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
     """Payment dates on which the multisets of rows of two tables differ
     (null-safe on ``columns``), with ``rows_before`` and ``rows_after``.  Rows are
@@ -189,6 +135,47 @@ def compared_by_date(old: DataFrame, new: DataFrame, columns: list[str]) -> Data
             .where(" OR ".join(f"{name} <> 0" for name in parts)).drop(*parts))
 
 
+def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Labels that differ between two states, as they are in the second; a
+    withdrawn one is no fraud."""
+    values = F.struct("fraud_flag", "fraud_type", "fraud_reported_date")
+    rows = before.select("payment_id", values.alias("old")).unionByName(after.select("payment_id", values.alias("new")), allowMissingColumns=True)
+    return (rows.groupBy("payment_id").agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("payment_id", F.coalesce("new.fraud_flag", F.lit(False)).alias("fraud_flag"), "new.fraud_type", "new.fraud_reported_date"))
+
+
+def refresh_gold(spark: SparkSession, gold_dir: str, before: Feeds | None, after: Feeds) -> DataFrame:
+    """Bring the gold table at ``gold_dir`` from state ``before`` (None: no
+    table yet) to state ``after``, rewriting only changed payment dates.
+    Returns the rewritten dates.
+
+    A row changes exactly if its payment is new or if one of its accounts or its
+    label changed.  Dates with other payments than before are built anew; rows of
+    other dates take over only the changed values and stay where they are."""
+    if before is None:
+        write_by_date(gold_rows(after), gold_dir)
+        return spark.read.parquet(gold_dir).select("payment_date").distinct()
+    states = [(reduce.current_accounts(feeds.account_snapshots), reduce.risk_highest(feeds.risk_flags)) for feeds in (before, after)]
+    accounts = materialize(changed_accounts(*states), "changed_accounts")
+    labels = materialize(changed_labels(*[reduce.labels_latest(feeds.fraud_reports) for feeds in (before, after)]), "changed_labels")
+    dated = [feeds.payments.select(*PAYMENT_COLUMNS, F.to_date("timestamp").alias("payment_date")) for feeds in (before, after)]
+    # One value for each day of the calendar.
+    rebuilt = [r[0] for r in compared_by_date(*dated, PAYMENT_COLUMNS).collect()]
+
+    held = spark.read.schema(f"{enrich.UNIFIED_SCHEMA}, payment_date DATE").parquet(gold_dir)
+    named = [held.join(ids, F.col(key).eqNullSafe(F.col("_id")), "left_semi").select("payment_date") for key, ids in (
+        ("src_account_id", accounts.select(F.col("account_id").alias("_id"))), ("dest_account_id", accounts.select(F.col("account_id").alias("_id"))),
+        ("payment_id", labels.select(F.col("payment_id").alias("_id"))))]
+    revised = [r[0] for r in named[0].unionByName(named[1]).unionByName(named[2]).distinct().collect() if r[0] not in rebuilt]
+    rows = [enrich.revise(held.where(on_dates(revised)), accounts, labels)] if revised else []
+    if rebuilt:
+        payments = after.payments.where(on_dates(rebuilt, F.to_date("timestamp")))
+        rows.append(by_date(gold_rows(replace(after, payments=payments))))
+    if rows:
+        write_by_date(fold(DataFrame.unionByName, rows), gold_dir, spread=False)
+    return spark.createDataFrame([(day,) for day in rebuilt + revised], "payment_date DATE")
+
+
 REFRESH_CUTOFF = dt.datetime(2024, 12, 1)
 
 

@@ -7,7 +7,9 @@ ten accounts reads at most ten buckets of it, and no payment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.streaming import feeds as fs
@@ -20,6 +22,13 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("account_id"), F.lit(BUCKETS)).cast("int")
 
 
+def on_dates(dates: list[dt.date | None], day: Column | None = None) -> Column:
+    """Whether ``day`` (default: ``payment_date``) is one of ``dates``, null among them."""
+    day = F.col("payment_date") if day is None else day
+    found = day.isin([d for d in dates if d is not None])
+    return F.coalesce(found, F.lit(False)) | day.isNull() if None in dates else found
+
+
 def add_dates(payments: DataFrame, index: str, refresh: int) -> None:
     """Add the accounts and dates of ``payments``; repeated with the same
     number, it replaces what it wrote."""

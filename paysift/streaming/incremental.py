@@ -32,7 +32,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce as fold
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -49,12 +49,6 @@ _CHANGES = "payment_date DATE, changed_rows BIGINT, total_rows BIGINT, refresh I
 BROADCAST_ROWS = 2_000_000
 
 
-def _on(dates: list[dt.date | None]) -> Column:
-    """Whether ``payment_date`` is one of ``dates``, null among them."""
-    found = F.col("payment_date").isin([d for d in dates if d is not None])
-    return F.coalesce(found, F.lit(False)) | F.col("payment_date").isNull() if None in dates else found
-
-
 @dataclass
 class TriggerReport:
     """What one ``run_once`` did: the rows it added to each feed's log or
@@ -209,8 +203,8 @@ class IncrementalConsolidation:
             held = self.spark.read.schema(f"{enrich.UNIFIED_SCHEMA}, payment_date DATE").parquet(target)
             # One value for each day of the calendar, which lets the scan leave out all other dates.
             found = {r[0]: r[1] for r in dates.groupBy("payment_date").agg(F.max("new")).collect()}
-            grown = enrich.revise(held.where(_on([d for d, has_new in found.items() if has_new])), *changes)
-            rows = enrich.revise(held.where(_on([d for d, has_new in found.items() if not has_new])), *changes)
+            grown = enrich.revise(held.where(accountdates.on_dates([d for d, has_new in found.items() if has_new])), *changes)
+            rows = enrich.revise(held.where(accountdates.on_dates([d for d, has_new in found.items() if not has_new])), *changes)
             if not all(small):
                 rows = by_date(rows)
             if new is not None:

@@ -38,6 +38,26 @@ def test_only_changed_dates_are_rewritten(spark, tmp_path):
     assert as_multiset(spark.read.parquet(gold).select(*GOLD_COLUMNS).collect()) == as_multiset(rebuilt)
 
 
+def test_new_payments_accounts_and_labels_give_the_rebuilt_table(spark, tmp_path):
+    before = Feeds(ed.payments(spark, ed.PAYMENTS[:4]), ed.snapshots(spark, ed.ACCOUNTS[:3]), ed.risk(spark, ed.RISK[:1]), ed.reports(spark, ed.LABELS[:3]))
+    after = Feeds(ed.payments(spark), ed.snapshots(spark), ed.risk(spark), ed.reports(spark))
+    gold = str(tmp_path / "gold")
+    refresh_gold(spark, gold, None, before)
+    refresh_gold(spark, gold, before, after)
+    rebuilt = gold_rows(after).select(*GOLD_COLUMNS).collect()
+    assert as_multiset(spark.read.parquet(gold).select(*GOLD_COLUMNS).collect()) == as_multiset(rebuilt)
+
+
+def test_dates_without_new_payments_are_revised_in_place(spark, tmp_path, monkeypatch):
+    from paysift.plans import layers
+    state = Feeds(ed.payments(spark), ed.snapshots(spark), ed.risk(spark), ed.reports(spark, ed.LABELS[:2]))
+    gold = str(tmp_path / "gold")
+    refresh_gold(spark, gold, None, state)
+    monkeypatch.setattr(layers, "gold_rows", None)  # joining all payments again would fail
+    after = Feeds(state.payments, state.account_snapshots, state.risk_flags, ed.reports(spark))
+    assert {str(r[0]) for r in refresh_gold(spark, gold, state, after).collect()} == {"2024-01-11", "2024-01-12", "2024-01-14"}
+
+
 def test_no_change_rewrites_nothing(spark, tmp_path):
     state = Feeds(ed.payments(spark), ed.snapshots(spark), ed.risk(spark), ed.reports(spark))
     gold = str(tmp_path / "gold")
