@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysift.functions import flag_level, latest_report_key
 from paysift.operators import reduce
+from paysift.session import COMPRESSION
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
 
 def _batch_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{target}/batch_id={batch_id}")
     return write
 
 

@@ -11,8 +11,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from paysift import schemas
 from paysift.plans.core import build_unified
 from paysift.sources.tables import Feeds
+from paysift.streaming import feeds as fs
 from paysift.streaming.incremental import IncrementalConsolidation
 from tests import edge_data as ed
 from tests.conftest import as_multiset
@@ -218,3 +220,11 @@ def test_a_late_delivery_revises_rows_without_joining_the_whole_state(spark, tmp
     job.run_once()
     expected = build_unified(Feeds(ed.payments(spark), ed.snapshots(spark), flags, reports))
     assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
+
+
+def test_logs_are_stored_compactly(spark, tmp_path):
+    landing, log = str(tmp_path / "landing"), tmp_path / "log"
+    ed.payments(spark).write.parquet(landing)
+    fs.append_log(fs.feed_stream(spark, landing, schemas.PAYMENTS), str(log), str(tmp_path / "checkpoint")).awaitTermination()
+    files = list(log.rglob("*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
