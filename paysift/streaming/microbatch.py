@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysift import schemas
 from paysift.plans.timeaware import provisional_unified
+from paysift.session import COMPRESSION
 from paysift.streaming import feeds as fs
 
 INTERVAL_MINUTES = 15
@@ -41,15 +42,14 @@ def ingest_payments(stream: DataFrame, out_dir: str, checkpoint: str, accounts_d
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("interval_start", interval_start(F.col("received_at")))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
+        rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{out_dir}/log/batch_id={batch_id}")
         snapshots = (fs.read_log(spark, accounts_dir, schemas.ACCOUNT_SNAPSHOTS) if accounts_dir
                      else spark.createDataFrame([], schemas.ACCOUNT_SNAPSHOTS))
         risk = (fs.read_log(spark, risk_log_dir, schemas.RISK_FLAGS) if risk_log_dir
                 else spark.createDataFrame([], schemas.RISK_FLAGS))
-        no_reports = spark.createDataFrame([], schemas.FRAUD_REPORTS)
-        provisional = (provisional_unified(batch, snapshots, risk, no_reports, keep=["received_at"])
+        provisional = (provisional_unified(batch, snapshots, risk, keep=["received_at"])
                        .withColumn("provisional", F.lit(True)))
-        provisional.write.mode("overwrite").parquet(f"{out_dir}/provisional/batch_id={batch_id}")
+        provisional.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{out_dir}/provisional/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

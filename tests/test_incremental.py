@@ -222,6 +222,14 @@ def test_a_late_delivery_revises_rows_without_joining_the_whole_state(spark, tmp
     assert as_multiset(job.result().collect()) == as_multiset(expected.collect())
 
 
+def test_arrival_without_reports_is_no_fraud(spark):
+    from paysift.plans.timeaware import provisional_unified
+    feeds = ed.payments(spark), ed.snapshots(spark), ed.risk(spark)
+    alone = provisional_unified(*feeds)
+    assert as_multiset(alone.collect()) == as_multiset(provisional_unified(*feeds, ed.reports(spark, [])).collect())
+    assert alone._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
+
+
 def test_logs_are_stored_compactly(spark, tmp_path):
     landing, log = str(tmp_path / "landing"), tmp_path / "log"
     ed.payments(spark).write.parquet(landing)
