@@ -12,8 +12,9 @@ then joined twice to the profile (source and destination role) and once to
 the labels: three joins instead of five.  Adaptive execution broadcasts a
 dimension when its measured size is small and otherwise shuffles, splitting
 partitions of hot keys (such as a collector account that receives a large
-share of all payments).  Nothing is broadcast by hint: the dimensions grow
-with the data.
+share of all payments).  Accounts are never broadcast by hint, as they grow
+with the data.  Labels are, up to a number: few payments have one, so shuffling
+all payments to find these costs far more.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import materialize
+from paysift.session import materialize, materialize_small
 from paysift.sources.tables import PAYMENT_COLUMNS
 
 #: The unified table's 13 columns, in order.
@@ -37,7 +38,6 @@ UNIFIED_SCHEMA = (
     "fraud_type STRING, fraud_reported_date TIMESTAMP_NTZ"
 )
 
-
 def _scoped(left: DataFrame, right: DataFrame, prefix: str, scope: list[str]):
     cond = None
     for s in scope:
@@ -155,6 +155,8 @@ def unify(payments: DataFrame, accounts: DataFrame | None = None, risk: DataFram
     broadcast join and a shuffle join, and both roles read the same files."""
     keep = keep or []
     scope = scope or []
+    if labels is not None and materialize_profile:
+        labels = materialize_small(labels, "labels")
     # Labels come first: few payments have one, so the later joins shuffle little more.
     p = join_labels(payments.select(*PAYMENT_COLUMNS, *keep, *scope), labels, scope)
     profile = account_profile(accounts, risk, scope)

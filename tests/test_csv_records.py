@@ -8,10 +8,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.functions.times import delivered_time
 from paysift.plans.csvfolder import load_payments
-from paysift.sources.csvfiles import list_files, read_csv_files
+from paysift.sources.csvfiles import list_files, read_csv_files, read_records
 
 
 @pytest.fixture()
@@ -50,6 +51,14 @@ def test_fields_with_line_breaks(spark, tmp_path, small_splits, ending):
     assert got == want
 
 
+def test_only_lines_of_broken_fields_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n" + '1,plain\n' * 500 + '2,"two\nlines"\n' + '3,plain\n' * 500)
+    records = read_records(spark, list_files(spark, f"{tmp_path}/*.csv"))
+    assert records.where(F.col("record").contains("\n")).count() == 1 and records.count() == 1002
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("Aggregate") == 1
+
+
 def test_missing_columns_are_refused_for_each_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"id","n"\n1,2\n')
     (tmp_path / "b.csv").write_text('"id","m"\n1,2\n')
