@@ -68,20 +68,26 @@ def fingerprint_parts(columns: list[str]) -> dict[str, Column]:
 
 
 def reconcile(left: DataFrame, right: DataFrame, columns: list[str] | None = None,
-              names: tuple[str, str] = ("batch_only", "stream_only")) -> DataFrame:
+              names: tuple[str, str] = ("batch_only", "stream_only"), hashed: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows whose multiplicity differs between two tables, null-safe on all
     columns: ``side`` names the table holding the extra copies, ``surplus``
     how many.
 
     Rows are first added up as fingerprints, in groups; only the rows of groups
     whose sums differ are compared value by value, by a grouped sum of +1/-1
-    marks.  So equal tables are read once and not shuffled."""
-    columns = columns or UNIFIED_COLUMNS
-    marked = (left.select(*columns, F.lit(1).alias("_m"))
-              .unionByName(right.select(*columns, F.lit(-1).alias("_m"))))
-    group = F.pmod(fingerprint(columns), F.lit(COMPARED_GROUPS)).alias("_group")
-    sums = marked.groupBy(group).agg(*[F.sum(c * F.col("_m")).alias(name) for name, c in fingerprint_parts(columns).items()])
-    differing = materialize(sums.where(" OR ".join(f"{name} <> 0" for name in fingerprint_parts(columns))).select("_group"), "differing_groups")
+    marks.  So equal tables are read once and not shuffled.
+
+    ``hashed`` names columns that both tables carry besides, each the fingerprint
+    of some of the ``columns``.  It stands for these in the sums, so a table that
+    is still being joined shuffles one number instead of them."""
+    columns, hashed = columns or UNIFIED_COLUMNS, hashed or {}
+    marked = (left.select(*columns, *hashed, F.lit(1).alias("_m"))
+              .unionByName(right.select(*columns, *hashed, F.lit(-1).alias("_m"))))
+    compared = [*hashed, *[c for c in columns if not any(c in covered for covered in hashed.values())]]
+    group = F.pmod(fingerprint(compared), F.lit(COMPARED_GROUPS)).alias("_group")
+    parts = fingerprint_parts(compared)
+    sums = marked.groupBy(group).agg(*[F.sum(c * F.col("_m")).alias(name) for name, c in parts.items()])
+    differing = materialize(sums.where(" OR ".join(f"{name} <> 0" for name in parts)).select("_group"), "differing_groups")
     if differing.isEmpty():
         marked = marked.limit(0)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from paysift.operators.quality import reconcile
+from paysift.operators.quality import fingerprint, reconcile
 from paysift.plans.layers import compared_by_date
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3), None]
@@ -39,3 +39,14 @@ def test_equal_tables_are_not_compared_row_by_row(spark):
     found = reconcile(rows, rows, ["payment_date", "a", "b", "x"])
     assert found.count() == 0
     assert "Join" not in _plan(found)
+
+
+def test_a_hash_stands_for_columns_but_rows_are_listed_whole(spark):
+    columns = ["payment_date", "a", "b", "x"]
+    old = [(DAYS[0], "a", None, 1.0), (DAYS[1], "c", "d", 2.0), (DAYS[1], "c", "d", 2.0)]
+    new = [(DAYS[0], None, "a", 1.0), (DAYS[1], "c", "d", 2.0), (DAYS[1], "c", "d", 3.0)]
+    sides = [_rows(spark, rows).withColumn("own", fingerprint(["a", "b"])) for rows in (old, new)]
+    found = reconcile(*sides, columns, hashed={"own": ["a", "b"]})
+    assert {tuple(r) for r in found.collect()} == {(*old[0], "batch_only", 1), (*new[0], "stream_only", 1),
+                                                   (*old[1], "batch_only", 1), (*new[2], "stream_only", 1)}
+    assert reconcile(sides[0], sides[0], columns, hashed={"own": ["a", "b"]}).count() == 0
